@@ -177,3 +177,165 @@ def country_name_variants(lines: DataFrame) -> DataFrame:
     groups = (named.groupBy("canonical").agg(F.count(F.lit(1)).alias("_variants"))
               .where(F.col("_variants") >= 2).select("canonical"))
     return named.join(groups, "canonical", "left_semi").select("canonical", "variant", "n_records")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the same tables (registered as views under their
+# names), used by the tests to check the jobs above.
+
+
+def _json_integer_sql(path: str) -> str:
+    value = f"json_extract(body, '{path}')"
+    num = f"trunc(CAST({value} AS DOUBLE))"
+    return f"""CASE json_type(body, '{path}')
+      WHEN 'BIGINT' THEN CAST({value} AS BIGINT)
+      WHEN 'UBIGINT' THEN TRY_CAST({value} AS BIGINT)
+      WHEN 'DOUBLE' THEN CASE WHEN {num} >= -9223372036854775808.0 AND {num} < 9223372036854775808.0
+                              THEN CAST({num} AS BIGINT) END
+      WHEN 'BOOLEAN' THEN CASE WHEN CAST({value} AS BOOLEAN) THEN 1 ELSE 0 END
+      WHEN 'VARCHAR' THEN TRY_CAST(regexp_extract(json_extract_string(body, '{path}'),
+                                                  '^\\s*([+-]?[0-9]+)\\s*$', 1) AS BIGINT)
+    END"""
+
+
+def _json_name_sql(path: str) -> str:
+    return f"""CASE json_type(body, '{path}')
+      WHEN 'VARCHAR' THEN json_extract_string(body, '{path}')
+      WHEN 'NULL' THEN NULL
+      ELSE CAST(json_extract(body, '{path}') AS VARCHAR) END"""
+
+
+def _reason_sql() -> str:
+    parts = ["CASE WHEN NOT is_object THEN 'malformed'"]
+    for key, name in (("country", "country"), ("petroleum_product", "product")):
+        parts.append(f"WHEN t_{name} IS NULL THEN 'missing_{name}'")
+        parts.append(f"WHEN t_{name} IN ('ARRAY', 'OBJECT') THEN 'invalid_{name}'")
+    for name in ("year", "sale"):
+        parts.append(f"WHEN t_{name} IS NULL THEN 'missing_{name}'")
+        parts.append(f"WHEN v_{name} IS NULL THEN 'invalid_{name}'")
+    return " ".join(parts) + " END"
+
+
+TYPED_LINES_SQL = f"""
+lines AS (SELECT DISTINCT batch_id, position, body FROM feed_records),
+checked AS (SELECT *, CASE WHEN json_valid(body) THEN body END AS json_body FROM lines),
+objects AS (SELECT batch_id, position, body AS raw_body, COALESCE(json_type(json_body) = 'OBJECT', false) AS is_object,
+                   CASE WHEN json_type(json_body) = 'OBJECT' THEN json_body END AS body FROM checked),
+fields AS (
+  SELECT batch_id, position, raw_body AS body, is_object,
+    json_type(body, '$.country') AS t_country,
+    json_type(body, '$.petroleum_product') AS t_product,
+    json_type(body, '$.year') AS t_year,
+    json_type(body, '$.sale') AS t_sale,
+    {_json_name_sql('$.country')} AS v_country,
+    {_json_name_sql('$.petroleum_product')} AS v_product,
+    {_json_integer_sql('$.year')} AS v_year,
+    {_json_integer_sql('$.sale')} AS v_sale
+  FROM objects),
+reasons AS (SELECT *, {_reason_sql()} AS reason FROM fields),
+typed AS (
+  SELECT batch_id, position,
+         CASE WHEN reason IS NULL THEN v_country END AS country,
+         CASE WHEN reason IS NULL THEN v_product END AS product,
+         CASE WHEN reason IS NULL THEN v_year END AS year,
+         CASE WHEN reason IS NULL THEN v_sale END AS sale,
+         reason, body
+  FROM reasons),
+valid AS (SELECT * FROM typed WHERE reason IS NULL)
+"""
+
+FEED_TYPED_RECORDS_SQL = "WITH " + TYPED_LINES_SQL + """
+SELECT batch_id, position, country, product, year, sale, reason FROM typed
+"""
+
+FEED_REJECTS_SQL = "WITH " + TYPED_LINES_SQL + """
+SELECT batch_id, position, reason, body FROM typed WHERE reason IS NOT NULL
+"""
+
+REJECT_REASON_COUNTS_SQL = "WITH " + TYPED_LINES_SQL + """
+SELECT reason, COUNT(*) AS n_lines FROM typed WHERE reason IS NOT NULL GROUP BY reason
+"""
+
+LANDING_REPEATS_SQL = """
+SELECT batch_id, position, COUNT(*) AS n_rows FROM feed_records GROUP BY 1, 2 HAVING COUNT(*) >= 2
+"""
+
+ORPHAN_BATCHES_SQL = """
+SELECT batch_id, COUNT(DISTINCT position) AS lines FROM feed_records
+WHERE batch_id NOT IN (SELECT batch_id FROM feed_batches) GROUP BY batch_id
+"""
+
+LATE_BATCHES_SQL = """
+SELECT batch_id, source, extracted_at, landed_at,
+       CAST(floor((epoch_us(landed_at) - epoch_us(extracted_at)) / 1000000) AS BIGINT) AS delay_seconds
+FROM feed_batches WHERE epoch_us(landed_at) - epoch_us(extracted_at) > CAST(86400 AS BIGINT) * 1000000
+"""
+
+FEED_BATCH_QUALITY_SQL = "WITH " + TYPED_LINES_SQL + """,
+rows_per_batch AS (SELECT batch_id, COUNT(*) AS n_rows FROM feed_records GROUP BY batch_id),
+per_batch AS (SELECT batch_id, COUNT(*) AS lines, COUNT(*) FILTER (WHERE reason IS NULL) AS valid
+              FROM typed GROUP BY batch_id),
+ids AS (SELECT batch_id FROM feed_records UNION SELECT batch_id FROM feed_batches)
+SELECT ids.batch_id, b.source, COALESCE(p.lines, 0) AS lines,
+       COALESCE(r.n_rows, 0) - COALESCE(p.lines, 0) AS repeats,
+       COALESCE(p.valid, 0) AS valid, COALESCE(p.lines, 0) - COALESCE(p.valid, 0) AS rejected,
+       b.declared_records, b.declared_records = COALESCE(p.lines, 0) AS declared_ok
+FROM ids LEFT JOIN feed_batches b USING (batch_id) LEFT JOIN per_batch p USING (batch_id)
+LEFT JOIN rows_per_batch r USING (batch_id)
+"""
+
+DUPLICATE_RECORDS_IN_BATCH_SQL = """
+WITH lines AS (SELECT DISTINCT batch_id, position, body FROM feed_records)
+SELECT batch_id, body, COUNT(*) AS n_positions, MIN(position) AS first_position
+FROM lines GROUP BY batch_id, body HAVING COUNT(*) >= 2
+"""
+
+REDELIVERED_FILES_SQL = """
+WITH files AS (
+  SELECT file_name, COUNT(*) AS n_batches, arg_min(batch_id, (landed_at, batch_id)) AS first_batch_id
+  FROM feed_batches GROUP BY file_name HAVING COUNT(*) >= 2),
+lines AS (SELECT DISTINCT r.batch_id, r.position, r.body, b.file_name
+          FROM feed_records r JOIN feed_batches b USING (batch_id) WHERE b.file_name IN (SELECT file_name FROM files)),
+held AS (SELECT file_name, position, body, COUNT(*) AS holders FROM lines GROUP BY 1, 2, 3)
+SELECT f.file_name, f.n_batches, f.first_batch_id,
+       COALESCE(MIN(h.holders) = f.n_batches, true) AS same_content
+FROM files f LEFT JOIN held h USING (file_name) GROUP BY f.file_name, f.n_batches, f.first_batch_id
+"""
+
+FEED_PRODUCT_TOTALS_SQL = "WITH " + TYPED_LINES_SQL + """
+SELECT product, CAST(SUM(sale) AS BIGINT) AS total_sale, COUNT(*) AS n_records FROM valid GROUP BY product
+"""
+
+FEED_SOURCE_TOTALS_SQL = "WITH " + TYPED_LINES_SQL + """
+SELECT b.source, v.product, CAST(SUM(v.sale) AS BIGINT) AS total_sale, COUNT(*) AS n_records
+FROM valid v LEFT JOIN feed_batches b USING (batch_id) GROUP BY 1, 2
+"""
+
+FEED_EXTRACTION_DAY_TOTALS_SQL = "WITH " + TYPED_LINES_SQL + """
+SELECT CAST(b.extracted_at AS DATE) AS day, v.product, CAST(SUM(v.sale) AS BIGINT) AS total_sale,
+       COUNT(*) AS n_records
+FROM valid v JOIN feed_batches b USING (batch_id) GROUP BY 1, 2
+"""
+
+_ARRIVAL_SQL = """,
+arrived AS (SELECT v.*, b.landed_at, b.batch_id IS NULL AS unlisted FROM valid v LEFT JOIN feed_batches b USING (batch_id))
+"""
+
+FEED_MEMBER_FIRST_SEEN_SQL = "WITH " + TYPED_LINES_SQL + _ARRIVAL_SQL + """
+SELECT 'country' AS dimension, country AS member,
+       arg_min(batch_id, (unlisted, landed_at, batch_id, position)) AS first_batch_id,
+       arg_min(position, (unlisted, landed_at, batch_id, position)) AS first_position, COUNT(*) AS n_records
+FROM arrived GROUP BY country
+UNION ALL
+SELECT 'product', product, arg_min(batch_id, (unlisted, landed_at, batch_id, position)),
+       arg_min(position, (unlisted, landed_at, batch_id, position)), COUNT(*) FROM arrived GROUP BY product
+UNION ALL
+SELECT 'year', CAST(year AS VARCHAR), arg_min(batch_id, (unlisted, landed_at, batch_id, position)),
+       arg_min(position, (unlisted, landed_at, batch_id, position)), COUNT(*) FROM arrived GROUP BY year
+"""
+
+APPROX_DISTINCT_FEED_MEMBERS_SQL = "WITH " + TYPED_LINES_SQL + """
+SELECT 'country' AS dimension, COUNT(DISTINCT country) AS n_members FROM valid
+UNION ALL SELECT 'product', COUNT(DISTINCT product) FROM valid
+UNION ALL SELECT 'year', COUNT(DISTINCT year) FROM valid
+"""
