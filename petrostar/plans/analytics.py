@@ -321,20 +321,29 @@ WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.country_id = c.country_id AND d.produc
 def _trend(totals: DataFrame, member_key: str) -> DataFrame:
     """Least-squares line per member over its (year, total) points.
 
-    covar_pop / var_pop are numerically stable one-pass aggregates, and the
-    points are already one per member and year.
+    The sums n, sum(x), sum(y), sum(xy), sum(x^2) are exact decimals, so the
+    slope is the correctly rounded ratio of two exact integers; the forecast
+    is taken around the mean year, which avoids cancelling two large terms.
+    The points are already one per member and year.
     """
     pts = totals.where(F.col("year").isNotNull() & F.col("total_sale").isNotNull())
-    x = F.col("year").cast("double")
-    y = F.col("total_sale").cast("double")
-    fit = pts.groupBy(member_key).agg(
-        F.countDistinct("year").alias("_n"),
-        (F.covar_pop(x, y) / F.var_pop(x)).alias("slope"),
-        F.avg(x).alias("_mx"), F.avg(y).alias("_my"),
+    x = F.col("year").cast("decimal(38,0)")
+    y = F.col("total_sale").cast("decimal(38,0)")
+    sums = pts.groupBy(member_key).agg(
+        F.count(F.lit(1)).cast("decimal(38,0)").alias("_n"), F.sum(x).alias("_sx"), F.sum(y).alias("_sy"),
+        F.sum(x * y).alias("_sxy"), F.sum(x * x).alias("_sxx"),
         (F.max("year") + 1).alias("forecast_year"))
-    fit = fit.where(F.col("_n") >= 2).withColumn("intercept", F.col("_my") - F.col("slope") * F.col("_mx"))
-    return fit.select(member_key, "slope", "intercept", "forecast_year",
-                      (F.col("intercept") + F.col("slope") * F.col("forecast_year")).alias("forecast"))
+    n, sx, sy = F.col("_n"), F.col("_sx"), F.col("_sy")
+    num = (n * F.col("_sxy") - sx * sy).cast("double")
+    den = (n * F.col("_sxx") - sx * sx).cast("double")
+    fit = sums.where(F.col("_n") >= 2).withColumn("slope", num / den)
+    mean_x = sx.cast("double") / n.cast("double")
+    mean_y = sy.cast("double") / n.cast("double")
+    return fit.select(
+        member_key, "slope",
+        (mean_y - F.col("slope") * mean_x).alias("intercept"),
+        "forecast_year",
+        (mean_y + F.col("slope") * (F.col("forecast_year").cast("double") - mean_x)).alias("forecast"))
 
 
 def product_trend_forecast(star: Star) -> DataFrame:
@@ -347,11 +356,15 @@ def country_trend_forecast(star: Star) -> DataFrame:
 
 def _trend_sql(totals_sql: str, key: str) -> str:
     return f"""
-WITH t AS (SELECT {key}, CAST(year AS DOUBLE) x, CAST(total_sale AS DOUBLE) y, year
+WITH t AS (SELECT {key}, CAST(year AS HUGEINT) x, CAST(total_sale AS HUGEINT) y, year
            FROM ({totals_sql}) q WHERE year IS NOT NULL AND total_sale IS NOT NULL),
-f AS (SELECT {key}, COUNT(DISTINCT year) n, REGR_SLOPE(y, x) AS slope, REGR_INTERCEPT(y, x) AS intercept,
-             MAX(year) + 1 AS forecast_year FROM t GROUP BY {key})
-SELECT {key}, slope, intercept, forecast_year, intercept + slope * forecast_year AS forecast FROM f WHERE n >= 2
+s AS (SELECT {key}, CAST(COUNT(*) AS HUGEINT) n, SUM(x) sx, SUM(y) sy, SUM(x * y) sxy, SUM(x * x) sxx,
+             MAX(year) + 1 AS forecast_year FROM t GROUP BY {key}),
+f AS (SELECT *, CAST(n * sxy - sx * sy AS DOUBLE) / CAST(n * sxx - sx * sx AS DOUBLE) AS slope,
+             CAST(sx AS DOUBLE) / CAST(n AS DOUBLE) AS mx, CAST(sy AS DOUBLE) / CAST(n AS DOUBLE) AS my
+      FROM s WHERE n >= 2)
+SELECT {key}, slope, my - slope * mx AS intercept, forecast_year,
+       my + slope * (CAST(forecast_year AS DOUBLE) - mx) AS forecast FROM f
 """
 
 
