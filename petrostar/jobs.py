@@ -322,3 +322,69 @@ def import_then_report(spark: SparkSession, data_dir: str, report: str = "totals
     target = target or fresh_dir(spark, "star")
     loads.load_replace(spark, _lines(spark, data_dir), _batches(spark, data_dir), target)
     return REPORTS[report](read_star(spark, target))
+
+
+# ------------------------------------------------------------------ streams
+# The stream jobs read the landed-lines table itself as a file stream; a
+# deployment points ``streaming.feed_stream.landing_lines`` at its landing
+# folder instead.  Each run keeps its checkpoint under ``target`` and stops
+# once it has caught up.
+
+def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    from petrostar.streaming.feed_stream import landing_lines
+    return landing_lines(spark, data_dir, file_glob="feed_records.parquet")
+
+
+def stream_dedup_landing_repeats(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    from petrostar.streaming import feed_stream as fs
+    target = target or fresh_dir(spark, "stream-dedup")
+    fs.append_to_table(fs.dedup_landing_repeats(_line_stream(spark, data_dir)),
+                       f"{target}/lines", f"{target}/_checkpoint")
+    return spark.read.parquet(f"{target}/lines")
+
+
+def feed_stream_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    from petrostar.streaming import feed_stream as fs
+    target = target or fresh_dir(spark, "stream-quarantine")
+    fs.append_to_table(fs.quarantine_rejects(_line_stream(spark, data_dir)),
+                       f"{target}/feed_rejects", f"{target}/_checkpoint")
+    return spark.read.parquet(f"{target}/feed_rejects")
+
+
+def stream_product_running_totals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    from petrostar.streaming import feed_stream as fs
+    target = target or fresh_dir(spark, "stream-product-totals")
+    fs.keep_current_totals(fs.product_running_totals(_line_stream(spark, data_dir)),
+                           f"{target}/totals", f"{target}/_checkpoint")
+    return spark.read.parquet(f"{target}/totals")
+
+
+def stream_country_extremes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    from petrostar.streaming import feed_stream as fs
+    target = target or fresh_dir(spark, "stream-country-extremes")
+    fs.keep_current_totals(fs.country_running_totals(_line_stream(spark, data_dir)),
+                           f"{target}/extremes", f"{target}/_checkpoint", fs.country_extremes_of)
+    return spark.read.parquet(f"{target}/extremes")
+
+
+def stream_landed_hourly_volume(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    from petrostar.streaming import feed_stream as fs
+    target = target or fresh_dir(spark, "stream-hourly")
+    fs.keep_current_totals(fs.landed_hourly_volume(_line_stream(spark, data_dir), _batches(spark, data_dir)),
+                           f"{target}/hourly", f"{target}/_checkpoint")
+    return spark.read.parquet(f"{target}/hourly")
+
+
+def stream_reject_alerts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    from petrostar.streaming import feed_stream as fs
+    target = target or fresh_dir(spark, "stream-alerts")
+    fs.keep_current_totals(fs.reject_alerts(_line_stream(spark, data_dir), _batches(spark, data_dir)),
+                           f"{target}/alerts", f"{target}/_checkpoint", fs.only_alerting)
+    return spark.read.parquet(f"{target}/alerts")
+
+
+def feed_stream_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    from petrostar.streaming import feed_stream as fs
+    target = target or fresh_dir(spark, "stream-star")
+    fs.stream_load(_line_stream(spark, data_dir), f"{target}/star", f"{target}/_checkpoint")
+    return fs.loaded_rows(spark, f"{target}/star")

@@ -55,8 +55,7 @@ def orphan_batches(lines: DataFrame, batches: DataFrame) -> DataFrame:
 def late_batches(batches: DataFrame, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
     """Deliveries landing more than ``lateness_seconds`` after extraction."""
     late = F.col("landed_at") > F.col("extracted_at") + F.make_dt_interval(secs=F.lit(lateness_seconds))
-    delay = F.floor((F.unix_micros(F.col("landed_at").cast("timestamp"))
-                     - F.unix_micros(F.col("extracted_at").cast("timestamp"))) / 1_000_000)
+    delay = F.timestamp_diff("SECOND", F.col("extracted_at"), F.col("landed_at"))
     return batches.where(late).select("batch_id", "source", "extracted_at", "landed_at",
                                       delay.cast("bigint").alias("delay_seconds"))
 

@@ -59,12 +59,12 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], STAR_SCHEMAS[name])
 
 
-def create_star_if_absent(spark: SparkSession, root: str) -> None:
-    """Create each of the four tables with its fixed schema unless it exists.
+def create_star_if_absent(spark: SparkSession, root: str, tables: tuple[str, ...] = STAR_TABLES) -> None:
+    """Create each of the tables with its fixed schema unless it exists.
 
     Save mode ``ignore`` leaves an existing table and its rows untouched.
     """
-    for name in STAR_TABLES:
+    for name in tables:
         empty_table(spark, name).write.mode("ignore").parquet(table_path(root, name))
 
 
