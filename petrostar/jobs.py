@@ -388,3 +388,8 @@ def feed_stream_load(spark: SparkSession, data_dir: str, target: str | None = No
     target = target or fresh_dir(spark, "stream-star")
     fs.stream_load(_line_stream(spark, data_dir), f"{target}/star", f"{target}/_checkpoint")
     return fs.loaded_rows(spark, f"{target}/star")
+
+
+def country_clusters_by_product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries grouped by how their sales split across products."""
+    return analytics.country_clusters_by_product_mix(_star(spark, data_dir))

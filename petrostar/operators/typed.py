@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from petrostar.functions.coercion import json_integer, json_name, parse_feed_body
-from petrostar.functions.validation import feed_reason, variant_field, variant_reason
+from petrostar.functions.coercion import (
+    FEED_FIELDS,
+    is_json_object,
+    json_integer,
+    json_name,
+    json_name_invalid,
+    parse_feed_body,
+)
+from petrostar.functions.validation import variant_field, variant_reason
 
 TYPED_COLUMNS = ("batch_id", "position", "country", "product", "year", "sale", "reason")
 LINE_KEY = ("batch_id", "position")
@@ -16,21 +23,31 @@ def parse_lines(lines: DataFrame, keep_body: bool = False) -> DataFrame:
     """Parse each landed line into typed values and a reject reason.
 
     No deduplication: a landing repeat yields a repeated row.  Rejected rows
-    carry NULL in all four value columns.
+    carry NULL in all four value columns.  The work is staged so each
+    field's variant kind and integer value are computed once per line.
     """
     extra = ["body"] if keep_body else []
     parsed = lines.select(*LINE_KEY, *extra, parse_feed_body("body").alias("_p"))
     p = F.col("_p")
-    raw = parsed.select(
-        *LINE_KEY, *extra,
-        feed_reason(p).alias("reason"),
-        json_name(p.getField("country")).alias("_country"),
-        json_name(p.getField("petroleum_product")).alias("_product"),
-        json_integer(p.getField("year")).alias("_year"),
-        json_integer(p.getField("sale")).alias("_sale"),
-    )
+    fields = parsed.select(
+        *LINE_KEY, *extra, is_json_object(p).alias("_object"),
+        *[p.getField(key).alias(f"_v_{name}") for key, name in FEED_FIELDS])
+    values = fields.select(
+        *LINE_KEY, *extra, "_object",
+        *[F.col(f"_v_{name}").isNull().alias(f"_missing_{name}") for _, name in FEED_FIELDS],
+        json_name_invalid(F.col("_v_country")).alias("_bad_country"),
+        json_name_invalid(F.col("_v_product")).alias("_bad_product"),
+        json_name(F.col("_v_country")).alias("_country"),
+        json_name(F.col("_v_product")).alias("_product"),
+        json_integer(F.col("_v_year")).alias("_year"),
+        json_integer(F.col("_v_sale")).alias("_sale"))
+    reason = F.when(~F.col("_object"), F.lit("malformed"))
+    for _, name in FEED_FIELDS:
+        bad = F.col(f"_bad_{name}") if name in ("country", "product") else F.col(f"_{name}").isNull()
+        reason = reason.when(F.col(f"_missing_{name}"), F.lit(f"missing_{name}")).when(bad, F.lit(f"invalid_{name}"))
+    with_reason = values.select("*", reason.alias("reason"))
     valid = F.col("reason").isNull()
-    return raw.select(
+    return with_reason.select(
         *LINE_KEY,
         *[F.when(valid, F.col(f"_{c}")).alias(c) for c in ("country", "product", "year", "sale")],
         "reason", *extra)

@@ -370,3 +370,33 @@ SELECT {key}, slope, my - slope * mx AS intercept, forecast_year,
 
 PRODUCT_TREND_FORECAST_SQL = _trend_sql(PRODUCT_YEAR_TOTALS_SQL, "product_id")
 COUNTRY_TREND_FORECAST_SQL = _trend_sql(COUNTRY_YEAR_TOTALS_SQL, "country_id")
+
+
+# ---------------------------------------------------------------- clusters
+
+def country_clusters_by_product_mix(star: Star, k: int = 4) -> DataFrame:
+    """Group countries whose positive sales split across products alike.
+
+    Each country's profile is its share of positive sales per product; the
+    countries are clustered with k-means, and each row also names the
+    country's largest product.
+    """
+    from petrostar.operators.clustering import kmeans_clusters, share_profiles
+    pos = (star.sales.where((F.col("sale") > 0) & F.col("country_id").isNotNull()
+                            & F.col("product_id").isNotNull())
+           .groupBy("country_id", "product_id").agg(F.sum("sale").alias("positive_sale"))
+           .join(countries(star).select("country_id"), "country_id", "left_semi")
+           .join(products(star).select("product_id"), "product_id", "left_semi"))
+    product_ids = [r.product_id for r in products(star).select("product_id").distinct()
+                   .orderBy("product_id").toLocalIterator()]
+    profiles = share_profiles(pos, "country_id", "product_id", "positive_sale", product_ids)
+    n = profiles.count()
+    if n == 0:
+        return star.sales.sparkSession.createDataFrame(
+            [], "country_id BIGINT, country STRING, cluster INT, main_product STRING")
+    clusters = kmeans_clusters(profiles, "country_id", min(k, n))
+    w = Window.partitionBy("country_id").orderBy(F.col("positive_sale").desc(), F.col("product_id"))
+    main = (pos.withColumn("_r", F.row_number().over(w)).where("_r = 1")
+            .join(products(star), "product_id").select("country_id", F.col("product").alias("main_product")))
+    return (clusters.join(countries(star), "country_id").join(main, "country_id", "left")
+            .select("country_id", "country", "cluster", "main_product"))
