@@ -250,18 +250,20 @@ def feed_rejects_quarantine(spark: SparkSession, data_dir: str, target: str | No
     """Write every rejected line with its reason and text to a quarantine
     table under ``target`` and return the table."""
     target = target or fresh_dir(spark, "quarantine")
-    loads.write_quarantine(_lines(spark, data_dir), target, "errorifexists")
-    return spark.read.parquet(f"{target}/{loads.QUARANTINE_TABLE}.parquet")
+    path = f"{target}/{loads.QUARANTINE_TABLE}.parquet"
+    feed.feed_rejects(_lines(spark, data_dir)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def json_array_file_scan(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write one JSON array file per delivered batch under ``target``, then
-    read all files back in parallel; returns the records of readable files.
-    Broken files are listed by ``sources.json_files.scan_array_files``."""
+    """Write one JSON array file per delivered batch under ``target``/files,
+    read all files back in parallel and return the records of readable
+    files; the files that fail to parse are written to ``target``/broken_files."""
     from petrostar.sources.json_files import scan_array_files, write_batch_files
     target = target or fresh_dir(spark, "delivered")
-    write_batch_files(_lines(spark, data_dir), _batches(spark, data_dir), target)
-    records, _ = scan_array_files(spark, target)
+    write_batch_files(_lines(spark, data_dir), _batches(spark, data_dir), f"{target}/files")
+    records, broken = scan_array_files(spark, f"{target}/files")
+    broken.write.mode("errorifexists").parquet(f"{target}/broken_files")
     return records
 
 

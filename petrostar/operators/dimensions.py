@@ -80,3 +80,61 @@ def resolve_keys(records: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame
         look = lookups[dim.name].select(F.col(dim.value).alias("_v"), F.col("id").alias(dim.key))
         out = out.join(look, out[dim.value].eqNullSafe(look["_v"]), "left").drop("_v")
     return out
+
+
+def stacked_first_seen(records: DataFrame) -> DataFrame:
+    """First arrival and record count of every member of all three
+    dimensions in one aggregation: ``(dimension, text, number, first,
+    n_records)`` where names sit in ``text`` and years in ``number``."""
+    def member(name: str, text, number):
+        return F.struct(F.lit(name).alias("dimension"), text.alias("text"), number.alias("number"))
+
+    no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("bigint")
+    members = F.array(member("country", F.col("country"), no_number),
+                      member("product", F.col("product"), no_number),
+                      member("year", no_text, F.col("year")))
+    stacked = records.select(arrival_key().alias("_arrival"), F.explode(members).alias("_m"))
+    return stacked.groupBy(F.col("_m.dimension").alias("dimension"), F.col("_m.text").alias("text"),
+                           F.col("_m.number").alias("number")).agg(
+        F.min("_arrival").alias("first"), F.count(F.lit(1)).alias("n_records"))
+
+
+def _member_value(dim: Dimension) -> F.Column:
+    return F.col("number") if dim.name == "year" else F.col("text")
+
+
+def number_stacked_members(members: DataFrame, starts: dict[str, int] | None = None) -> dict[str, DataFrame]:
+    """Number stacked members per dimension in order of first arrival and
+    split them into one ``(id, value)`` table per dimension."""
+    starts = starts or {}
+    start = F.lit(1).cast("bigint")
+    for dim in DIMENSIONS:
+        start = F.when(F.col("dimension") == dim.name, F.lit(starts.get(dim.name, 1))).otherwise(start)
+    order = [F.col(f"first.{c}") for c in ARRIVAL_ORDER]
+    numbered = sequential_ids(members.withColumn("_start", start), order, start="_start", group="dimension")
+    return {dim.name: numbered.where(F.col("dimension") == dim.name)
+            .select("id", _member_value(dim).alias(dim.value)) for dim in DIMENSIONS}
+
+
+def unseen_stacked(members: DataFrame, stored: dict[str, DataFrame]) -> DataFrame:
+    """Stacked members without an exactly equal stored member."""
+    known = None
+    for dim in DIMENSIONS:
+        values = stored[dim.name].select(F.col(dim.value).alias("_v")).distinct()
+        values = values.select(
+            F.lit(dim.name).alias("_d"),
+            (F.col("_v") if dim.name != "year" else F.lit(None).cast("string")).alias("_t"),
+            (F.col("_v") if dim.name == "year" else F.lit(None).cast("bigint")).alias("_n"))
+        known = values if known is None else known.unionByName(values)
+    cond = ((members["dimension"] == known["_d"]) & members["text"].eqNullSafe(known["_t"])
+            & members["number"].eqNullSafe(known["_n"]))
+    return members.join(known, cond, "left_anti")
+
+
+def max_ids(tables: dict[str, DataFrame]) -> dict[str, int]:
+    """Largest id of each table (0 when empty), in one job."""
+    rows = None
+    for name, df in tables.items():
+        row = df.agg(F.max("id").alias("m")).select(F.lit(name).alias("t"), "m")
+        rows = row if rows is None else rows.unionByName(row)
+    return {r.t: r.m or 0 for r in rows.collect()}

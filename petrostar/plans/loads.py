@@ -23,15 +23,15 @@ from pyspark.sql import functions as F
 from petrostar.operators.arrival import arrival_columns, with_landing
 from petrostar.operators.dimensions import (
     DIMENSIONS,
-    first_seen,
-    max_id,
-    new_members,
-    number_members,
+    max_ids,
+    number_stacked_members,
     resolve_keys,
+    stacked_first_seen,
     stored_lookup,
+    unseen_stacked,
 )
 from petrostar.operators.ids import sequential_ids
-from petrostar.operators.typed import parse_lines, rejected_lines, typed_records
+from petrostar.operators.typed import parse_lines
 from petrostar.sources.star import (
     Star,
     create_star_if_absent,
@@ -49,44 +49,56 @@ class FeedRejectedError(ValueError):
     """Raised by the strict load when any feed line fails validation."""
 
 
-def arrival_records(lines: DataFrame, batches: DataFrame) -> DataFrame:
-    """Valid distinct records with the manifest's landing time attached."""
-    valid = typed_records(lines).where(F.col("reason").isNull()).drop("reason")
+def typed_once(lines: DataFrame) -> DataFrame:
+    """Each distinct line parsed once and checkpointed: typed values, reason
+    and, for rejected lines only, the original text."""
+    parsed = parse_lines(lines, keep_body=True)
+    slim = parsed.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
+    return slim.dropDuplicates(["batch_id", "position"]).checkpoint(eager=True)
+
+
+def arrival_records(typed: DataFrame, batches: DataFrame) -> DataFrame:
+    """Valid records of ``typed_once`` with the manifest's landing time."""
+    valid = typed.where(F.col("reason").isNull()).drop("reason", "body")
     return with_landing(valid, batches)
 
 
-def write_quarantine(lines: DataFrame, root: str, mode: str) -> None:
+def write_quarantine(typed: DataFrame, root: str, mode: str) -> None:
     """Write every distinct rejected line, its reason and its text."""
-    rejected_lines(lines).write.mode(mode).parquet(table_path(root, QUARANTINE_TABLE))
+    (typed.where(F.col("reason").isNotNull()).select("batch_id", "position", "reason", "body")
+     .write.mode(mode).parquet(table_path(root, QUARANTINE_TABLE)))
 
 
-def build_star(records: DataFrame, start_ids: dict[str, int] | None = None,
-               stored: Star | None = None) -> tuple[Star, DataFrame]:
+def build_star(records: DataFrame, stored: Star | None = None) -> tuple[Star, DataFrame]:
     """Number facts and members of ``records`` (from ``arrival_records``).
 
     Without ``stored`` every distinct value becomes a member.  With it,
     values matching a stored member (lowest id) reuse it and only unseen
-    values become new members.  Returns the star of new rows and the new
-    facts with their member values.
+    values become new members, numbered after the stored maximum; facts are
+    numbered after the stored maximum fact id.  Returns the star of new rows
+    and the new facts with their member values.
     """
-    start_ids = start_ids or {}
-    facts = sequential_ids(records, arrival_columns(), "id", start=start_ids.get("fact", 1))
-    members: dict[str, DataFrame] = {}
-    lookups: dict[str, DataFrame] = {}
-    for dim in DIMENSIONS:
-        if stored is None:
-            members[dim.name] = number_members(first_seen(facts, dim.value), dim.value)
-            lookups[dim.name] = members[dim.name]
-        else:
-            table = stored.tables()[dim.table]
-            members[dim.name] = new_members(facts, table, dim.value)
-            lookups[dim.name] = stored_lookup(table, dim.value).unionByName(members[dim.name])
-    # Materialised once so later writes to the stored tables cannot change
-    # the lookups they were resolved against.
-    loaded = resolve_keys(facts, lookups).select(*LOADED_COLUMNS).checkpoint(eager=True)
-    star = Star(countries=members["country"].select("id", "country"),
-                products=members["product"].select("id", "product"),
-                years=members["year"].select("id", "year"),
+    tables = stored.tables() if stored is not None else {}
+    tops = max_ids(tables) if stored is not None else {}
+    facts = sequential_ids(records, arrival_columns(), "id", start=tops.get("fact_sale", 0) + 1)
+    members = stacked_first_seen(facts)
+    if stored is None:
+        fresh = number_stacked_members(members)
+        lookups = fresh
+    else:
+        known = {d.name: tables[d.table] for d in DIMENSIONS}
+        starts = {d.name: tops[d.table] + 1 for d in DIMENSIONS}
+        fresh = number_stacked_members(unseen_stacked(members, known), starts)
+        lookups = {d.name: stored_lookup(known[d.name], d.value).unionByName(fresh[d.name])
+                   for d in DIMENSIONS}
+    loaded = resolve_keys(facts, lookups).select(*LOADED_COLUMNS)
+    if stored is not None:
+        # Materialised before anything is appended, so the writes cannot
+        # change the lookups these facts were resolved against.
+        loaded = loaded.checkpoint(eager=True)
+    star = Star(countries=fresh["country"].select("id", "country"),
+                products=fresh["product"].select("id", "product"),
+                years=fresh["year"].select("id", "year"),
                 sales=loaded.select(*FACT_COLUMNS))
     return star, loaded
 
@@ -107,8 +119,9 @@ def load_replace(spark: SparkSession, lines: DataFrame, batches: DataFrame, root
     feed, so a rerun after a stop writes the same tables.
     """
     create_star_if_absent(spark, root)
-    write_quarantine(lines, root, "overwrite")
-    star, _ = build_star(arrival_records(lines, batches))
+    typed = typed_once(lines)
+    write_quarantine(typed, root, "overwrite")
+    star, _ = build_star(arrival_records(typed, batches))
     write_star(star, root, mode="overwrite")
     return loaded_facts(read_star(spark, root))
 
@@ -133,9 +146,9 @@ def load_append(spark: SparkSession, lines: DataFrame, batches: DataFrame, root:
     """
     create_star_if_absent(spark, root)
     stored = read_star(spark, root)
-    records = arrival_records(lines, batches)
-    star, loaded = build_star(records, {"fact": max_id(stored.sales) + 1}, stored)
-    write_quarantine(lines, root, "append")
+    typed = typed_once(lines)
+    star, loaded = build_star(arrival_records(typed, batches), stored)
+    write_quarantine(typed, root, "append")
     write_star(star, root, mode="append")
     return loaded
 
@@ -145,11 +158,12 @@ def upsert_dimensions(spark: SparkSession, lines: DataFrame, batches: DataFrame,
     after the insert as ``(dimension, id, member)``."""
     create_star_if_absent(spark, root)
     stored = read_star(spark, root)
-    records = arrival_records(lines, batches).checkpoint(eager=True)
-    fresh = [new_members(records, stored.tables()[d.table], d.value).checkpoint(eager=True)
-             for d in DIMENSIONS]
-    for dim, df in zip(DIMENSIONS, fresh):
-        df.select("id", dim.value).write.mode("append").parquet(table_path(root, dim.table))
+    members = stacked_first_seen(arrival_records(typed_once(lines), batches))
+    known = {d.name: stored.tables()[d.table] for d in DIMENSIONS}
+    tops = max_ids({d.name: known[d.name] for d in DIMENSIONS})
+    fresh = number_stacked_members(unseen_stacked(members, known), {k: v + 1 for k, v in tops.items()})
+    for dim in DIMENSIONS:
+        fresh[dim.name].write.mode("append").parquet(table_path(root, dim.table))
     return dimension_members(read_star(spark, root))
 
 
@@ -170,16 +184,16 @@ def replay_batches(spark: SparkSession, lines: DataFrame, batches: DataFrame, ro
     The loop runs over the delivery manifest (one id per delivered file);
     each step is a distributed append.  Typed records are computed once.
     """
-    records = arrival_records(lines, batches).checkpoint(eager=True)
+    typed = typed_once(lines)
+    records = arrival_records(typed, batches).checkpoint(eager=True)
     order = (records.select("batch_id", "_unlisted", "landed_at").distinct()
              .orderBy("_unlisted", "landed_at", "batch_id"))
     batch_ids = [r.batch_id for r in order.toLocalIterator()]
     create_star_if_absent(spark, root)
-    write_quarantine(lines, root, "overwrite")
+    write_quarantine(typed, root, "overwrite")
     for batch_id in batch_ids:
         stored = read_star(spark, root)
-        star, _ = build_star(records.where(F.col("batch_id") == batch_id),
-                             {"fact": max_id(stored.sales) + 1}, stored)
+        star, _ = build_star(records.where(F.col("batch_id") == batch_id), stored)
         write_star(star, root, mode="append")
     return loaded_facts(read_star(spark, root))
 

@@ -23,9 +23,9 @@ def test_round_trip_and_broken_files(spark, tmp_root):
 
 def test_scan_equals_typed_records_of_clean_batches(spark, data_root, tmp_root):
     folder = os.path.join(data_root, "sf0.01")
-    scanned = jobs.json_array_file_scan(spark, folder, tmp_root + "/files")
-    _, broken = scan_array_files(spark, tmp_root + "/files")
-    bad = {r.batch_id for r in broken.collect()}
+    scanned = jobs.json_array_file_scan(spark, folder, tmp_root + "/scan")
+    bad = {r.batch_id for r in spark.read.parquet(tmp_root + "/scan/broken_files").collect()}
+    assert bad
     typed = jobs.feed_typed_records(spark, folder)
     want = sorted(tuple(r) for r in typed.collect() if r.batch_id not in bad)
     assert sorted(tuple(r) for r in scanned.collect()) == want

@@ -129,3 +129,30 @@ def test_upsert_keeps_stored_members(spark, tmp_root):
     assert len([k for k in got if k[0] == "country"]) == 7
     assert read_star(spark, tmp_root).sales.count() == 12
     assert members.where(F.col("dimension") == "year").count() == 11
+
+
+def test_create_if_absent_keeps_rows_and_fills_gaps(spark, tmp_root):
+    from petrostar.sources.star import STAR_TABLES, create_star_if_absent
+    create_star_if_absent(spark, tmp_root)
+    counts = {r.table_name: r.n_rows for r in loads.star_row_counts(spark, tmp_root).collect()}
+    assert counts == {name: 0 for name in STAR_TABLES}
+    lines, batches = feed_frames(spark, {1: GOLDEN})
+    loads.load_replace(spark, lines, batches, tmp_root)
+    create_star_if_absent(spark, tmp_root)
+    create_star_if_absent(spark, tmp_root)
+    counts = {r.table_name: r.n_rows for r in loads.star_row_counts(spark, tmp_root).collect()}
+    assert counts == {"dim_country": 6, "dim_product": 4, "dim_year": 10, "fact_sale": 12}
+    assert read_star(spark, tmp_root).sales.columns == ["id", "country_id", "product_id", "year_id", "sale"]
+
+
+def test_clusters_cover_every_country(spark, tmp_root):
+    from petrostar.plans.analytics import country_clusters_by_product_mix
+    lines, batches = feed_frames(spark, {1: GOLDEN + SECOND_BATCH})
+    loads.load_replace(spark, lines, batches, tmp_root)
+    star = read_star(spark, tmp_root)
+    rows = country_clusters_by_product_mix(star, k=3).collect()
+    positive = {r.country for r in star.countries.collect()} - {"Fenn"}
+    assert {r.country for r in rows} == positive
+    assert all(0 <= r.cluster < 3 for r in rows)
+    main = {r.country: r.main_product for r in rows}
+    assert main["Cyra"] == "Petrol" and main["Gale"] == "Bitumen"
