@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from petrostar.operators.arrival import arrival_key, with_landing
-from petrostar.operators.dimensions import DIMENSIONS
+from petrostar.operators.arrival import with_landing
+from petrostar.operators.dimensions import stacked_first_seen
 from petrostar.operators.typed import LINE_KEY, parse_lines, rejected_lines, typed_records
 
 # Day length used to call a delivery late.
@@ -144,17 +144,13 @@ def feed_extraction_day_totals(lines: DataFrame, batches: DataFrame) -> DataFram
 
 def feed_member_first_seen(lines: DataFrame, batches: DataFrame) -> DataFrame:
     """Each distinct country, product and year with its first arrival and
-    its number of valid records."""
-    rec = with_landing(_valid(lines), batches).withColumn("_arrival", arrival_key())
-    out = None
-    for dim in DIMENSIONS:
-        df = rec.groupBy(dim.value).agg(F.min("_arrival").alias("_first"),
-                                        F.count(F.lit(1)).alias("n_records"))
-        df = df.select(F.lit(dim.name).alias("dimension"), F.col(dim.value).cast("string").alias("member"),
-                       F.col("_first.batch_id").alias("first_batch_id"),
-                       F.col("_first.position").alias("first_position"), "n_records")
-        out = df if out is None else out.unionByName(df)
-    return out
+    its number of valid records, from one aggregation over all three."""
+    rec = with_landing(_valid(lines), batches)
+    members = stacked_first_seen(rec)
+    member = F.coalesce(F.col("text"), F.col("number").cast("string"))
+    return members.select("dimension", member.alias("member"),
+                          F.col("first.batch_id").alias("first_batch_id"),
+                          F.col("first.position").alias("first_position"), "n_records")
 
 
 def country_name_variants(lines: DataFrame) -> DataFrame:
