@@ -71,14 +71,24 @@ def typed_from_variants(df: DataFrame, value: str) -> DataFrame:
         "reason")
 
 
+def distinct_lines(df: DataFrame) -> DataFrame:
+    """One row per landed line.
+
+    Rows with equal ``(batch_id, position)`` are copies of one line, so their
+    parsed rows are equal too and a plain ``distinct`` keeps exactly one per
+    key.  It plans as a hash aggregate on the row, with partial
+    deduplication before the shuffle.
+    """
+    return df.distinct()
+
+
 def typed_records(lines: DataFrame) -> DataFrame:
     """One typed row per distinct landed line ``(batch_id, position)``.
 
     Lines are parsed before deduplication so the shuffle carries only the
-    small typed columns, never the raw text; equal keys are identical lines,
-    so any copy gives the same typed row.
+    small typed columns, never the raw text.
     """
-    return parse_lines(lines).dropDuplicates(list(LINE_KEY)).select(*TYPED_COLUMNS)
+    return distinct_lines(parse_lines(lines).select(*TYPED_COLUMNS))
 
 
 def valid_records(lines: DataFrame) -> DataFrame:
@@ -93,4 +103,4 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     Only rejected rows keep their body through the deduplication shuffle.
     """
     rejected = parse_lines(lines, keep_body=True).where(F.col("reason").isNotNull())
-    return rejected.dropDuplicates(list(LINE_KEY)).select(*LINE_KEY, "reason", "body")
+    return distinct_lines(rejected.select(*LINE_KEY, "reason", "body"))

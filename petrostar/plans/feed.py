@@ -11,13 +11,13 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from petrostar.operators.arrival import with_landing
 from petrostar.operators.dimensions import stacked_first_seen
-from petrostar.operators.typed import LINE_KEY, parse_lines, rejected_lines, typed_records
+from petrostar.operators.typed import LINE_KEY, distinct_lines, parse_lines, rejected_lines, typed_records
 
 # Day length used to call a delivery late.
 LATENESS_SECONDS = 86_400
@@ -31,7 +31,7 @@ def feed_typed_records(lines: DataFrame) -> DataFrame:
 def reject_reason_counts(lines: DataFrame) -> DataFrame:
     """Distinct rejected lines per reason."""
     rejected = parse_lines(lines).where(F.col("reason").isNotNull())
-    distinct = rejected.select(*LINE_KEY, "reason").dropDuplicates(list(LINE_KEY))
+    distinct = distinct_lines(rejected.select(*LINE_KEY, "reason"))
     return distinct.groupBy("reason").agg(F.count(F.lit(1)).alias("n_lines"))
 
 
@@ -87,11 +87,11 @@ def duplicate_records_in_batch(lines: DataFrame) -> DataFrame:
     (batch, hash) pairs are then grouped on their exact text.
     """
     hashed = lines.withColumn("_h", F.xxhash64("body"))
-    per_line = hashed.select(*LINE_KEY, "_h").dropDuplicates(list(LINE_KEY))
+    per_line = distinct_lines(hashed.select(*LINE_KEY, "_h"))
     candidates = (per_line.groupBy("batch_id", "_h").agg(F.count(F.lit(1)).alias("_n"))
                   .where(F.col("_n") >= 2).select("batch_id", "_h"))
-    exact = (hashed.join(candidates, ["batch_id", "_h"], "left_semi")
-             .select(*LINE_KEY, "body").dropDuplicates(list(LINE_KEY)))
+    exact = distinct_lines(hashed.join(candidates, ["batch_id", "_h"], "left_semi")
+                           .select(*LINE_KEY, "body"))
     return (exact.groupBy("batch_id", "body")
             .agg(F.count(F.lit(1)).alias("n_positions"), F.min("position").alias("first_position"))
             .where(F.col("n_positions") >= 2))
@@ -109,8 +109,7 @@ def redelivered_files(lines: DataFrame, batches: DataFrame) -> DataFrame:
         F.min(F.struct("landed_at", "batch_id")).getField("batch_id").alias("first_batch_id"))
     files = files.where(F.col("n_batches") >= 2)
     members = batches.select("batch_id", "file_name").join(files.select("file_name"), "file_name", "left_semi")
-    held = (lines.join(members, "batch_id")
-            .select("file_name", *LINE_KEY, "body").dropDuplicates(list(LINE_KEY))
+    held = (distinct_lines(lines.join(members, "batch_id").select("file_name", *LINE_KEY, "body"))
             .groupBy("file_name", "position", "body").agg(F.count(F.lit(1)).alias("_holders")))
     per_file = held.groupBy("file_name").agg(F.min("_holders").alias("_min_holders"))
     out = files.join(per_file, "file_name", "left")
@@ -169,9 +168,11 @@ def country_name_variants(lines: DataFrame) -> DataFrame:
                 .groupBy("country").agg(F.count(F.lit(1)).alias("n_records")))
     named = per_name.select(canonical_name("country").alias("canonical"),
                             F.col("country").alias("variant"), "n_records")
-    groups = (named.groupBy("canonical").agg(F.count(F.lit(1)).alias("_variants"))
-              .where(F.col("_variants") >= 2).select("canonical"))
-    return named.join(groups, "canonical", "left_semi").select("canonical", "variant", "n_records")
+    # A window over the per-name table (one row per distinct name) keeps the
+    # normalisation after the aggregation.
+    variants = F.count(F.lit(1)).over(Window.partitionBy("canonical"))
+    return (named.withColumn("_variants", variants).where(F.col("_variants") >= 2)
+            .select("canonical", "variant", "n_records"))
 
 
 # ---------------------------------------------------------------- reference SQL

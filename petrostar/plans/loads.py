@@ -31,7 +31,7 @@ from petrostar.operators.dimensions import (
     unseen_stacked,
 )
 from petrostar.operators.ids import sequential_ids
-from petrostar.operators.typed import parse_lines
+from petrostar.operators.typed import distinct_lines, parse_lines
 from petrostar.sources.star import (
     Star,
     create_star_if_absent,
@@ -54,7 +54,7 @@ def typed_once(lines: DataFrame) -> DataFrame:
     and, for rejected lines only, the original text."""
     parsed = parse_lines(lines, keep_body=True)
     slim = parsed.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
-    return slim.dropDuplicates(["batch_id", "position"]).checkpoint(eager=True)
+    return distinct_lines(slim).checkpoint(eager=True)
 
 
 def arrival_records(typed: DataFrame, batches: DataFrame) -> DataFrame:
