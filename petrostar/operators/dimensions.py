@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from petrostar.operators.arrival import ARRIVAL_ORDER, arrival_key
 from petrostar.operators.ids import sequential_ids
+from petrostar.operators.joins import broadcast_if_bounded
 
 
 @dataclass(frozen=True)
@@ -72,12 +73,14 @@ def resolve_keys(records: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame
     """Replace each dimension value with its member id.
 
     ``lookups`` maps a dimension name to ``(value, id)`` with one row per
-    value.  Dimensions are small, so Spark broadcasts them; the join is
+    value.  A lookup is broadcast when its size is checked to be small, so
+    the records are never shuffled on their (skewed) values; the join is
     null-safe so a NULL value finds the NULL member.
     """
     out = records
     for dim in DIMENSIONS:
-        look = lookups[dim.name].select(F.col(dim.value).alias("_v"), F.col("id").alias(dim.key))
+        look = broadcast_if_bounded(
+            lookups[dim.name].select(F.col(dim.value).alias("_v"), F.col("id").alias(dim.key)))
         out = out.join(look, out[dim.value].eqNullSafe(look["_v"]), "left").drop("_v")
     return out
 
