@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from petrostar.operators.arrival import ARRIVAL_ORDER, arrival_key
 from petrostar.operators.ids import sequential_ids
-from petrostar.operators.joins import broadcast_if_bounded
+from petrostar.operators.joins import broadcast_all_if_bounded
 
 
 @dataclass(frozen=True)
@@ -78,9 +78,11 @@ def resolve_keys(records: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame
     null-safe so a NULL value finds the NULL member.
     """
     out = records
+    checked = broadcast_all_if_bounded(
+        {d.name: lookups[d.name].select(F.col(d.value).alias("_v"), F.col("id").alias(d.key))
+         for d in DIMENSIONS})
     for dim in DIMENSIONS:
-        look = broadcast_if_bounded(
-            lookups[dim.name].select(F.col(dim.value).alias("_v"), F.col("id").alias(dim.key)))
+        look = checked[dim.name]
         out = out.join(look, out[dim.value].eqNullSafe(look["_v"]), "left").drop("_v")
     return out
 

@@ -20,3 +20,14 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> D
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def broadcast_all_if_bounded(tables: dict[str, DataFrame],
+                             max_rows: int = BROADCAST_MAX_ROWS) -> dict[str, DataFrame]:
+    """``broadcast_if_bounded`` for several tables, counted in one job."""
+    counts = None
+    for name, df in tables.items():
+        row = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n")
+        counts = row if counts is None else counts.unionByName(row)
+    sizes = {r.t: r.n for r in counts.collect()} if counts is not None else {}
+    return {name: F.broadcast(df) if sizes[name] <= max_rows else df for name, df in tables.items()}

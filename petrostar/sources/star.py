@@ -50,6 +50,11 @@ def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.selectExpr(*casts)
 
 
+def read_star_dimensions(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The three dimension tables under ``root`` by table name."""
+    return {name: _read(spark, root, name) for name in STAR_TABLES if name != "fact_sale"}
+
+
 def read_star(spark: SparkSession, root: str) -> Star:
     """Read the four tables of the star stored under ``root``."""
     return Star(*(_read(spark, root, name) for name in STAR_TABLES))
