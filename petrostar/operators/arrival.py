@@ -9,16 +9,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from petrostar.operators.joins import broadcast_if_bounded
+
 ARRIVAL_ORDER = ("_unlisted", "landed_at", "batch_id", "position")
 
 
 def with_landing(records: DataFrame, batches: DataFrame) -> DataFrame:
     """Attach ``landed_at`` and the unlisted flag from the delivery manifest.
 
-    The manifest has one row per delivery; Spark broadcasts it when its
-    measured size is under the broadcast threshold and shuffles otherwise.
+    The manifest has one row per delivery; it is broadcast when a count
+    bounds its size, so records are not shuffled on their batch (one
+    delivery can hold a large share of all records).
     """
-    manifest = batches.select("batch_id", "landed_at")
+    manifest = broadcast_if_bounded(batches.select("batch_id", "landed_at"))
     return (records.join(manifest, "batch_id", "left")
             .withColumn("_unlisted", F.col("landed_at").isNull()))
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import StringType
 
 from petrostar.operators.arrival import with_landing
 from petrostar.operators.dimensions import stacked_first_seen
+from petrostar.operators.joins import broadcast_if_bounded
 from petrostar.operators.typed import LINE_KEY, distinct_lines, parse_lines, rejected_lines, typed_records
 
 # Day length used to call a delivery late.
@@ -129,14 +130,15 @@ def feed_product_totals(lines: DataFrame) -> DataFrame:
 
 def feed_source_totals(lines: DataFrame, batches: DataFrame) -> DataFrame:
     """Valid totals per provider and product; unlisted batches have NULL source."""
-    rec = _valid(lines).join(batches.select("batch_id", "source"), "batch_id", "left")
+    rec = _valid(lines).join(broadcast_if_bounded(batches.select("batch_id", "source")), "batch_id", "left")
     return rec.groupBy("source", "product").agg(
         F.sum("sale").alias("total_sale"), F.count(F.lit(1)).alias("n_records"))
 
 
 def feed_extraction_day_totals(lines: DataFrame, batches: DataFrame) -> DataFrame:
     """Valid totals per extraction day and product, listed batches only."""
-    rec = _valid(lines).join(batches.select("batch_id", F.to_date("extracted_at").alias("day")), "batch_id")
+    days = broadcast_if_bounded(batches.select("batch_id", F.to_date("extracted_at").alias("day")))
+    rec = _valid(lines).join(days, "batch_id")
     return rec.groupBy("day", "product").agg(
         F.sum("sale").alias("total_sale"), F.count(F.lit(1)).alias("n_records"))
 
