@@ -32,43 +32,12 @@ DIMENSIONS = (
 )
 
 
-def first_seen(records: DataFrame, value: str) -> DataFrame:
-    """One row per distinct value: its first arrival and record count.
-
-    Partial aggregation collapses a hot value on the map side, so a value
-    held by a large share of the records costs no skewed shuffle.
-    """
-    return records.groupBy(value).agg(
-        F.min(arrival_key()).alias("first"),
-        F.count(F.lit(1)).alias("n_records"))
-
-
-def number_members(members: DataFrame, value: str, start: int = 1) -> DataFrame:
-    """Give ``(value, first)`` rows ids ``start, ...`` in order of first arrival."""
-    order = [F.col(f"first.{c}") for c in ARRIVAL_ORDER]
-    return sequential_ids(members, order, start=start).select("id", value)
-
-
 def stored_lookup(dim: DataFrame, value: str) -> DataFrame:
     """Value to id over a stored dimension; a value under several ids maps to
     the lowest."""
     return dim.groupBy(value).agg(F.min("id").alias("id"))
 
 
-def max_id(df: DataFrame) -> int:
-    """Largest id of a table, 0 when empty (one aggregate value to the driver)."""
-    return df.agg(F.max("id")).first()[0] or 0
-
-
-def new_members(records: DataFrame, dim: DataFrame, value: str) -> DataFrame:
-    """Values of ``records`` without an exactly equal stored member, numbered
-    after the stored maximum id in order of first arrival."""
-    seen = first_seen(records, value)
-    stored = dim.select(value).distinct()
-    unseen = seen.join(stored, seen[value].eqNullSafe(stored[value]), "left_anti")
-    return number_members(unseen, value, start=max_id(dim) + 1)
-
-
 def resolve_keys(records: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
     """Replace each dimension value with its member id.
 

@@ -91,12 +91,6 @@ def typed_records(lines: DataFrame) -> DataFrame:
     return distinct_lines(parse_lines(lines).select(*TYPED_COLUMNS))
 
 
-def valid_records(lines: DataFrame) -> DataFrame:
-    """Distinct lines that passed validation, without the reason column."""
-    return (typed_records(lines).where(F.col("reason").isNull())
-            .select("batch_id", "position", "country", "product", "year", "sale"))
-
-
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Distinct rejected lines with their reason and original text.
 
