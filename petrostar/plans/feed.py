@@ -337,3 +337,16 @@ SELECT 'country' AS dimension, COUNT(DISTINCT country) AS n_members FROM valid
 UNION ALL SELECT 'product', COUNT(DISTINCT product) FROM valid
 UNION ALL SELECT 'year', COUNT(DISTINCT year) FROM valid
 """
+
+COUNTRY_NAME_VARIANTS_SQL = "WITH " + TYPED_LINES_SQL + """,
+names AS (SELECT country, COUNT(*) AS n_records FROM valid WHERE country IS NOT NULL GROUP BY country),
+canon AS (SELECT lower(trim(nfc_normalize(country))) AS canonical, country AS variant, n_records FROM names)
+SELECT canonical, variant, n_records FROM canon
+WHERE canonical IN (SELECT canonical FROM canon GROUP BY canonical HAVING COUNT(*) >= 2)
+"""
+
+JSON_ARRAY_FILE_SCAN_SQL = "WITH " + TYPED_LINES_SQL + """,
+readable AS (SELECT batch_id FROM lines GROUP BY batch_id HAVING bool_and(COALESCE(json_valid(body), false)))
+SELECT batch_id, position, country, product, year, sale, reason FROM typed
+WHERE batch_id IN (SELECT batch_id FROM readable)
+"""

@@ -206,3 +206,73 @@ def star_row_counts(spark: SparkSession, root: str) -> DataFrame:
         row = df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
         out = row if out is None else out.unionByName(row)
     return out
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements giving the rows each load must produce over the given
+# tables: ids follow arrival order, which SQL states with row numbers.
+
+from petrostar.plans.feed import TYPED_LINES_SQL  # noqa: E402
+
+_ARRIVED_SQL = "WITH " + TYPED_LINES_SQL + """,
+arrived AS (SELECT v.*, b.landed_at, b.batch_id IS NULL AS unlisted FROM valid v LEFT JOIN feed_batches b USING (batch_id)),
+ranked AS (SELECT *, ROW_NUMBER() OVER (ORDER BY unlisted, landed_at NULLS FIRST, batch_id, position) AS arrival FROM arrived)
+"""
+
+STAR_LOAD_REPLACE_SQL = _ARRIVED_SQL + """,
+c AS (SELECT country, ROW_NUMBER() OVER (ORDER BY MIN(arrival)) AS country_id FROM ranked GROUP BY country),
+p AS (SELECT product, ROW_NUMBER() OVER (ORDER BY MIN(arrival)) AS product_id FROM ranked GROUP BY product),
+y AS (SELECT year, ROW_NUMBER() OVER (ORDER BY MIN(arrival)) AS year_id FROM ranked GROUP BY year)
+SELECT r.arrival AS id, c.country_id, p.product_id, y.year_id, r.sale, r.country, r.product, r.year
+FROM ranked r
+JOIN c ON r.country IS NOT DISTINCT FROM c.country
+JOIN p ON r.product IS NOT DISTINCT FROM p.product
+JOIN y ON r.year IS NOT DISTINCT FROM y.year
+"""
+
+BATCH_REPLAY_IN_ORDER_SQL = STAR_LOAD_REPLACE_SQL
+
+
+def _new_members_sql(value: str, table: str) -> str:
+    return f"""
+SELECT {value}, (SELECT COALESCE(MAX(id), 0) FROM {table}) + ROW_NUMBER() OVER (ORDER BY MIN(arrival)) AS id
+FROM ranked r WHERE NOT EXISTS (SELECT 1 FROM {table} d WHERE d.{value} IS NOT DISTINCT FROM r.{value})
+GROUP BY {value}
+UNION ALL
+SELECT {value}, MIN(id) FROM {table} GROUP BY {value}"""
+
+
+STAR_LOAD_APPEND_SQL = _ARRIVED_SQL + f""",
+c AS ({_new_members_sql("country", "dim_country")}),
+p AS ({_new_members_sql("product", "dim_product")}),
+y AS ({_new_members_sql("year", "dim_year")})
+SELECT (SELECT COALESCE(MAX(id), 0) FROM fact_sale) + r.arrival AS id,
+       c.id AS country_id, p.id AS product_id, y.id AS year_id, r.sale, r.country, r.product, r.year
+FROM ranked r
+JOIN c ON r.country IS NOT DISTINCT FROM c.country
+JOIN p ON r.product IS NOT DISTINCT FROM p.product
+JOIN y ON r.year IS NOT DISTINCT FROM y.year
+"""
+
+
+def _upserted_sql(name: str, value: str, table: str, text: str) -> str:
+    return f"""
+SELECT '{name}' AS dimension, id, {text} AS member FROM {table}
+UNION ALL
+SELECT '{name}', (SELECT COALESCE(MAX(id), 0) FROM {table}) + ROW_NUMBER() OVER (ORDER BY MIN(arrival)),
+       {text}
+FROM ranked r WHERE NOT EXISTS (SELECT 1 FROM {table} d WHERE d.{value} IS NOT DISTINCT FROM r.{value})
+GROUP BY {value}"""
+
+
+STAR_DIMENSION_UPSERT_SQL = _ARRIVED_SQL + (
+    _upserted_sql("country", "country", "dim_country", "country") + "\nUNION ALL" +
+    _upserted_sql("product", "product", "dim_product", "product") + "\nUNION ALL" +
+    _upserted_sql("year", "year", "dim_year", "CAST(year AS VARCHAR)"))
+
+STAR_CREATE_IF_ABSENT_SQL = """
+SELECT 'dim_country' AS table_name, COUNT(*) AS n_rows FROM dim_country
+UNION ALL SELECT 'dim_product', COUNT(*) FROM dim_product
+UNION ALL SELECT 'dim_year', COUNT(*) FROM dim_year
+UNION ALL SELECT 'fact_sale', COUNT(*) FROM fact_sale
+"""

@@ -10,7 +10,8 @@ import duckdb
 import pytest
 
 from petrostar import jobs
-from petrostar.plans import analytics, audit, feed, reports
+from petrostar.plans import analytics, audit, feed, loads, reports
+from petrostar.streaming import feed_stream
 
 CASES = {
     "totalsales": reports.PRODUCT_TOTALS_SQL,
@@ -58,6 +59,19 @@ CASES = {
     "feed_product_totals": feed.FEED_PRODUCT_TOTALS_SQL,
     "feed_source_totals": feed.FEED_SOURCE_TOTALS_SQL,
     "feed_extraction_day_totals": feed.FEED_EXTRACTION_DAY_TOTALS_SQL,
+    "country_name_variants": feed.COUNTRY_NAME_VARIANTS_SQL,
+    "json_array_file_scan": feed.JSON_ARRAY_FILE_SCAN_SQL,
+    "star_load_replace": loads.STAR_LOAD_REPLACE_SQL,
+    "star_load_append": loads.STAR_LOAD_APPEND_SQL,
+    "star_dimension_upsert": loads.STAR_DIMENSION_UPSERT_SQL,
+    "star_create_if_absent": loads.STAR_CREATE_IF_ABSENT_SQL,
+    "stream_dedup_landing_repeats": feed_stream.DEDUPLICATED_LINES_SQL,
+    "feed_stream_quarantine": feed_stream.QUARANTINED_REJECTS_SQL,
+    "stream_product_running_totals": feed_stream.PRODUCT_RUNNING_TOTALS_SQL,
+    "stream_country_extremes": feed_stream.COUNTRY_EXTREMES_SQL,
+    "stream_landed_hourly_volume": feed_stream.LANDED_HOURLY_VOLUME_SQL,
+    "stream_reject_alerts": feed_stream.REJECT_ALERTS_SQL,
+    "feed_stream_load": feed_stream.STREAM_LOADED_ROWS_SQL,
 }
 
 
