@@ -29,3 +29,23 @@ def test_feed_parsing_stays_in_the_jvm(spark, data_root):
     # Only typed columns cross the shuffle, never the raw line.
     exchange_inputs = [line for line in plan.splitlines() if "Exchange" in line]
     assert exchange_inputs and all("body" not in line for line in exchange_inputs)
+
+
+def test_load_looks_up_members_by_broadcast(spark, data_root):
+    """Facts are never shuffled on their (skewed) member values."""
+    from petrostar.plans import loads
+    from petrostar.sources.feed import read_feed_batches, read_feed_lines
+    folder = os.path.join(data_root, "sf0.01")
+    typed = loads.typed_once(read_feed_lines(spark, folder))
+    star, _ = loads.build_star(loads.arrival_records(typed, read_feed_batches(spark, folder)))
+    plan = _plan(star.sales)
+    assert "SortMergeJoin" not in plan
+    assert plan.count("BroadcastHashJoin") >= 3
+    assert "hashpartitioning(coalesce(country" not in plan
+
+
+def test_broadcast_check_falls_back_beyond_the_bound(spark):
+    from petrostar.operators.joins import broadcast_if_bounded
+    df = spark.range(50)
+    assert "broadcast" in broadcast_if_bounded(df, max_rows=100)._jdf.queryExecution().logical().toString().lower()
+    assert "broadcast" not in broadcast_if_bounded(df, max_rows=10)._jdf.queryExecution().logical().toString().lower()
