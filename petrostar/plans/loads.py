@@ -9,8 +9,8 @@
 * ``replay_batches`` rebuilds a star by appending each delivery in turn.
 
 Ids are dense and follow arrival order (landing time, then batch id, then
-position).  They are assigned by ``sequential_ids`` without moving all rows
-into one task.  Every job validates first, writes rejects to a quarantine
+position).  They are assigned by ``sequential_ids``, which never moves more
+than a size-checked small input into one task.  Every job validates first, writes rejects to a quarantine
 table, then writes dimensions before facts, so an interrupted load never
 leaves a fact without its members.
 """
