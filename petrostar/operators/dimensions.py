@@ -67,10 +67,16 @@ def stacked_first_seen(records: DataFrame) -> DataFrame:
     members = F.array(member("country", F.col("country"), no_number),
                       member("product", F.col("product"), no_number),
                       member("year", no_text, F.col("year")))
-    stacked = records.select(arrival_key().alias("_arrival"), F.explode(members).alias("_m"))
-    return stacked.groupBy(F.col("_m.dimension").alias("dimension"), F.col("_m.text").alias("text"),
-                           F.col("_m.number").alias("number")).agg(
-        F.min("_arrival").alias("first"), F.count(F.lit(1)).alias("n_records"))
+    stacked = records.select(*ARRIVAL_ORDER, F.explode(members).alias("_m")).select(
+        *ARRIVAL_ORDER, F.col("_m.dimension").alias("dimension"), F.col("_m.text").alias("text"),
+        F.col("_m.number").alias("number"))
+    # A delivery's records share its landing time, so a hash aggregation per
+    # member and delivery (first position, count) shrinks the rows before
+    # the ordered minimum over the arrival struct.
+    per_batch = stacked.groupBy("dimension", "text", "number", "_unlisted", "landed_at", "batch_id").agg(
+        F.min("position").alias("position"), F.count(F.lit(1)).alias("_n"))
+    return per_batch.groupBy("dimension", "text", "number").agg(
+        F.min(arrival_key()).alias("first"), F.sum("_n").alias("n_records"))
 
 
 def _member_value(dim: Dimension) -> F.Column:

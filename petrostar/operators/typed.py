@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from petrostar.functions.coercion import (
@@ -71,6 +71,29 @@ def typed_from_variants(df: DataFrame, value: str) -> DataFrame:
         "reason")
 
 
+def keep_parsed_rows(df: DataFrame, condition: Column) -> DataFrame:
+    """Keep the rows of parsed lines that meet ``condition``.
+
+    A plain filter on a parsed column is pushed below the parse, so Spark
+    would run the JSON parser twice, once to filter and once to project.
+    Selecting through a generator that yields a row only when the condition
+    holds keeps one parse per line.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
+    return (df.select(F.explode(F.when(condition, F.array(row))).alias("_row"))
+            .select(*[F.col(f"_row.`{c}`").alias(c) for c in df.columns]))
+
+
+def only_valid(df: DataFrame) -> DataFrame:
+    """Parsed rows without a reject reason."""
+    return keep_parsed_rows(df, F.col("reason").isNull())
+
+
+def only_rejected(df: DataFrame) -> DataFrame:
+    """Parsed rows with a reject reason."""
+    return keep_parsed_rows(df, F.col("reason").isNotNull())
+
+
 def distinct_lines(df: DataFrame) -> DataFrame:
     """One row per landed line.
 
@@ -96,5 +119,5 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
     Only rejected rows keep their body through the deduplication shuffle.
     """
-    rejected = parse_lines(lines, keep_body=True).where(F.col("reason").isNotNull())
+    rejected = only_rejected(parse_lines(lines, keep_body=True))
     return distinct_lines(rejected.select(*LINE_KEY, "reason", "body"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from petrostar.operators.typed import parse_lines
+from petrostar.operators.typed import only_valid, parse_lines
 from petrostar.plans.reports import countries, products
 from petrostar.sources.star import Star
 
@@ -64,7 +64,7 @@ def approx_distinct_feed_members(lines: DataFrame) -> DataFrame:
     Landing repeats cannot change a distinct count, so lines are not
     deduplicated first and the pass needs no shuffle of the lines.
     """
-    rec = parse_lines(lines).where(F.col("reason").isNull())
+    rec = only_valid(parse_lines(lines))
     counts = rec.agg(*[F.approx_count_distinct(c, DISTINCT_RSD).cast("bigint").alias(c)
                        for c in ("country", "product", "year")])
     return counts.selectExpr(

@@ -18,7 +18,15 @@ from pyspark.sql.types import StringType
 from petrostar.operators.arrival import with_landing
 from petrostar.operators.dimensions import stacked_first_seen
 from petrostar.operators.joins import broadcast_if_bounded
-from petrostar.operators.typed import LINE_KEY, distinct_lines, parse_lines, rejected_lines, typed_records
+from petrostar.operators.typed import (
+    LINE_KEY,
+    distinct_lines,
+    only_rejected,
+    only_valid,
+    parse_lines,
+    rejected_lines,
+    typed_records,
+)
 
 # Day length used to call a delivery late.
 LATENESS_SECONDS = 86_400
@@ -31,7 +39,7 @@ def feed_typed_records(lines: DataFrame) -> DataFrame:
 
 def reject_reason_counts(lines: DataFrame) -> DataFrame:
     """Distinct rejected lines per reason."""
-    rejected = parse_lines(lines).where(F.col("reason").isNotNull())
+    rejected = only_rejected(parse_lines(lines))
     distinct = distinct_lines(rejected.select(*LINE_KEY, "reason"))
     return distinct.groupBy("reason").agg(F.count(F.lit(1)).alias("n_lines"))
 
@@ -119,7 +127,7 @@ def redelivered_files(lines: DataFrame, batches: DataFrame) -> DataFrame:
 
 
 def _valid(lines: DataFrame) -> DataFrame:
-    return typed_records(lines).where(F.col("reason").isNull()).drop("reason")
+    return only_valid(typed_records(lines)).drop("reason")
 
 
 def feed_product_totals(lines: DataFrame) -> DataFrame:

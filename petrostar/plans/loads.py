@@ -31,7 +31,7 @@ from petrostar.operators.dimensions import (
     unseen_stacked,
 )
 from petrostar.operators.ids import sequential_ids
-from petrostar.operators.typed import distinct_lines, parse_lines
+from petrostar.operators.typed import distinct_lines, only_rejected, parse_lines
 from petrostar.sources.star import (
     Star,
     create_star_if_absent,
@@ -128,7 +128,7 @@ def load_replace(spark: SparkSession, lines: DataFrame, batches: DataFrame, root
 
 def load_strict(spark: SparkSession, lines: DataFrame, batches: DataFrame, root: str) -> DataFrame:
     """The all-or-nothing load: raise before any write if any line fails."""
-    first_bad = parse_lines(lines).where(F.col("reason").isNotNull()).select("batch_id", "position", "reason")
+    first_bad = only_rejected(parse_lines(lines)).select("batch_id", "position", "reason")
     bad = first_bad.limit(1).collect()
     if bad:
         row = bad[0]
