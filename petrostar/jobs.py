@@ -395,3 +395,14 @@ def feed_stream_load(spark: SparkSession, data_dir: str, target: str | None = No
 def country_clusters_by_product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries grouped by how their sales split across products."""
     return analytics.country_clusters_by_product_mix(_star(spark, data_dir))
+
+
+def feed_star_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: valid feed totals against the stored star's totals."""
+    return feed.feed_star_reconciliation(_lines(spark, data_dir), _star(spark, data_dir))
+
+
+def member_id_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored members whose id a fresh load of the feed would change."""
+    return loads.member_id_drift(loads.typed_once(_lines(spark, data_dir)), _batches(spark, data_dir),
+                                 _star(spark, data_dir))

@@ -358,3 +358,37 @@ readable AS (SELECT batch_id FROM lines GROUP BY batch_id HAVING bool_and(COALES
 SELECT batch_id, position, country, product, year, sale, reason FROM typed
 WHERE batch_id IN (SELECT batch_id FROM readable)
 """
+
+
+def feed_star_reconciliation(lines: DataFrame, star) -> DataFrame:
+    """Per exact product value: valid feed totals against the stored star's
+    totals, with the differences, to show what a load would change.
+
+    Both sides are aggregated before the full outer join, so the join meets
+    one row per product on each side.
+    """
+    from petrostar.plans.reports import products
+    feed_side = _valid(lines).groupBy("product").agg(
+        F.sum("sale").alias("feed_total"), F.count(F.lit(1)).alias("feed_records"))
+    facts = star.sales.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
+        F.sum("sale").alias("_total"), F.count(F.lit(1)).alias("_facts"))
+    star_side = (facts.join(products(star), "product_id").groupBy("product")
+                 .agg(F.sum("_total").alias("star_total"), F.sum("_facts").alias("star_facts")))
+    joined = feed_side.join(star_side, feed_side["product"].eqNullSafe(star_side["product"]), "full")
+    product = F.coalesce(feed_side["product"], star_side["product"])
+    return joined.select(
+        product.alias("product"), "feed_total", "star_total",
+        (F.coalesce(F.col("feed_total"), F.lit(0)) - F.coalesce(F.col("star_total"), F.lit(0))).alias("difference"),
+        F.coalesce(F.col("feed_records"), F.lit(0)).alias("feed_records"),
+        F.coalesce(F.col("star_facts"), F.lit(0)).alias("star_facts"))
+
+
+FEED_STAR_RECONCILIATION_SQL = "WITH " + TYPED_LINES_SQL + """,
+f AS (SELECT product, CAST(SUM(sale) AS BIGINT) AS feed_total, COUNT(*) AS feed_records FROM valid GROUP BY product),
+s AS (SELECT p.product, CAST(SUM(x.sale) AS BIGINT) AS star_total, COUNT(*) AS star_facts
+      FROM fact_sale x JOIN dim_product p ON x.product_id = p.id GROUP BY p.product)
+SELECT COALESCE(f.product, s.product) AS product, f.feed_total, s.star_total,
+       COALESCE(f.feed_total, 0) - COALESCE(s.star_total, 0) AS difference,
+       COALESCE(f.feed_records, 0) AS feed_records, COALESCE(s.star_facts, 0) AS star_facts
+FROM f FULL OUTER JOIN s ON f.product IS NOT DISTINCT FROM s.product
+"""

@@ -276,3 +276,40 @@ UNION ALL SELECT 'dim_product', COUNT(*) FROM dim_product
 UNION ALL SELECT 'dim_year', COUNT(*) FROM dim_year
 UNION ALL SELECT 'fact_sale', COUNT(*) FROM fact_sale
 """
+
+
+def member_id_drift(typed: DataFrame, batches: DataFrame, stored: Star) -> DataFrame:
+    """Stored members whose id differs from the id a fresh load of the feed
+    would give them, and members present on one side only.
+
+    One row per (dimension, stored id or fresh id) pair that disagrees:
+    ``member`` as text, ``stored_id`` NULL for a value the star lacks,
+    ``fresh_id`` NULL for a stored value the feed does not hold.
+    """
+    fresh = number_stacked_members(stacked_first_seen(arrival_records(typed, batches)))
+    out = None
+    for dim in DIMENSIONS:
+        f = fresh[dim.name].select(F.col(dim.value).alias("_fv"), F.col("id").alias("fresh_id"))
+        s = stored.tables()[dim.table].select(F.col(dim.value).alias("_sv"), F.col("id").alias("stored_id"))
+        j = f.join(s, f["_fv"].eqNullSafe(s["_sv"]), "full")
+        present = F.col("fresh_id").isNotNull() | F.col("stored_id").isNotNull()
+        rows = (j.where(present & ~F.col("fresh_id").eqNullSafe(F.col("stored_id")))
+                .select(F.lit(dim.name).alias("dimension"),
+                        F.coalesce(F.col("_fv"), F.col("_sv")).cast("string").alias("member"),
+                        "stored_id", "fresh_id"))
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+def _drift_sql(name: str, value: str, table: str) -> str:
+    return f"""
+SELECT '{name}' AS dimension, CAST(COALESCE(f.{value}, s.{value}) AS VARCHAR) AS member, s.id AS stored_id, f.id AS fresh_id
+FROM (SELECT {value}, ROW_NUMBER() OVER (ORDER BY MIN(arrival)) AS id FROM ranked GROUP BY {value}) f
+FULL OUTER JOIN {table} s ON f.{value} IS NOT DISTINCT FROM s.{value}
+WHERE f.id IS DISTINCT FROM s.id"""
+
+
+MEMBER_ID_DRIFT_SQL = _ARRIVED_SQL + (
+    _drift_sql("country", "country", "dim_country") + "\nUNION ALL" +
+    _drift_sql("product", "product", "dim_product") + "\nUNION ALL" +
+    _drift_sql("year", "year", "dim_year"))

@@ -61,6 +61,8 @@ CASES = {
     "feed_extraction_day_totals": feed.FEED_EXTRACTION_DAY_TOTALS_SQL,
     "country_name_variants": feed.COUNTRY_NAME_VARIANTS_SQL,
     "json_array_file_scan": feed.JSON_ARRAY_FILE_SCAN_SQL,
+    "feed_star_reconciliation": feed.FEED_STAR_RECONCILIATION_SQL,
+    "member_id_drift": loads.MEMBER_ID_DRIFT_SQL,
     "star_load_replace": loads.STAR_LOAD_REPLACE_SQL,
     "star_load_append": loads.STAR_LOAD_APPEND_SQL,
     "star_dimension_upsert": loads.STAR_DIMENSION_UPSERT_SQL,
