@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from petrostar.operators.joins import broadcast_if_bounded
 from petrostar.operators.ranking import top_k_per_group
 from petrostar.plans.reports import (
     PRODUCT_TOTALS_SQL,
@@ -246,13 +247,12 @@ FROM fact_sale f JOIN dim_product p ON f.product_id = p.id GROUP BY 1, 2
 def sale_outliers(star: Star, n_sigma: float = 3.0) -> DataFrame:
     """Facts more than n_sigma population standard deviations from their
     product's mean sale.  The per-product statistics hold one row per
-    product; Spark broadcasts them back to the facts when their measured
-    size is under the broadcast threshold."""
+    product and are broadcast back to the facts once a count bounds them."""
     facts = (star.sales.where(F.col("sale").isNotNull())
              .join(products(star).select("product_id"), "product_id", "left_semi"))
     stats = facts.groupBy("product_id").agg(F.avg("sale").alias("_mean"),
                                            F.stddev_pop("sale").alias("_sd"))
-    j = facts.join(stats, "product_id")
+    j = facts.join(broadcast_if_bounded(stats), "product_id")
     dev = F.col("sale") - F.col("_mean")
     return (j.where((F.col("_sd") > 0) & (F.abs(dev) > F.lit(n_sigma) * F.col("_sd")))
             .select("id", "product_id", "sale", (dev / F.col("_sd")).alias("z")))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from petrostar.operators.dimensions import DIMENSIONS
+from petrostar.operators.joins import broadcast_if_bounded
 from petrostar.sources.star import Star
 
 
@@ -21,13 +22,14 @@ def _dim_tables(star: Star) -> dict[str, DataFrame]:
 def flag_broken_keys(star: Star, sales: DataFrame | None = None) -> DataFrame:
     """Facts with ``<dim>_null`` and ``<dim>_orphan`` flags per dimension.
 
-    Each dimension contributes its distinct ids only, so the lookup table
-    stays as small as the dimension and is broadcast.
+    Each dimension contributes its distinct ids only; they are broadcast
+    once a count bounds their size, so facts are not shuffled on their keys.
     """
     out = star.sales if sales is None else sales
     dims = _dim_tables(star)
     for dim in DIMENSIONS:
-        ids = dims[dim.name].select(F.col("id").alias("_id")).distinct().withColumn("_hit", F.lit(True))
+        ids = broadcast_if_bounded(
+            dims[dim.name].select(F.col("id").alias("_id")).distinct().withColumn("_hit", F.lit(True)))
         out = (out.join(ids, out[dim.key] == ids["_id"], "left")
                .withColumn(f"{dim.name}_null", F.col(dim.key).isNull())
                .withColumn(f"{dim.name}_orphan", F.col(dim.key).isNotNull() & F.col("_hit").isNull())
