@@ -91,9 +91,11 @@ def number_stacked_members(members: DataFrame, starts: dict[str, int] | None = N
     for dim in DIMENSIONS:
         start = F.when(F.col("dimension") == dim.name, F.lit(starts.get(dim.name, 1))).otherwise(start)
     order = [F.col(f"first.{c}") for c in ARRIVAL_ORDER]
-    # One row per member: materialised once, since every dimension table,
-    # lookup and size check reads it.
-    numbered = (sequential_ids(members.withColumn("_start", start), order, start="_start", group="dimension")
+    # One row per member: the members are materialised before numbering (the
+    # numbering counts them, then reads them) and the result once more, since
+    # every dimension table, lookup and size check reads it.
+    members = members.withColumn("_start", start).checkpoint(eager=True)
+    numbered = (sequential_ids(members, order, start="_start", group="dimension")
                 .select("dimension", "text", "number", "id").checkpoint(eager=True))
     return {dim.name: numbered.where(F.col("dimension") == dim.name)
             .select("id", _member_value(dim).alias(dim.value)) for dim in DIMENSIONS}
