@@ -32,6 +32,7 @@ from petrostar.operators.dimensions import (
 )
 from petrostar.operators.ids import sequential_ids
 from petrostar.operators.typed import distinct_lines, only_rejected, parse_lines
+from petrostar.plans.feed import TYPED_LINES_SQL
 from petrostar.sources.star import (
     Star,
     create_star_if_absent,
@@ -212,8 +213,6 @@ def star_row_counts(spark: SparkSession, root: str) -> DataFrame:
 # DuckDB statements giving the rows each load must produce over the given
 # tables: ids follow arrival order, which SQL states with row numbers.
 
-from petrostar.plans.feed import TYPED_LINES_SQL  # noqa: E402
-
 _ARRIVED_SQL = "WITH " + TYPED_LINES_SQL + """,
 arrived AS (SELECT v.*, b.landed_at, b.batch_id IS NULL AS unlisted FROM valid v LEFT JOIN feed_batches b USING (batch_id)),
 ranked AS (SELECT *, ROW_NUMBER() OVER (ORDER BY unlisted, landed_at NULLS FIRST, batch_id, position) AS arrival FROM arrived)
