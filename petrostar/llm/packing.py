@@ -47,11 +47,13 @@ class Costs:
     inner_step: int = 24
 
 
-def choose_cuts(positions: np.ndarray, penalties: np.ndarray, length: int) -> list[int]:
-    """The cheapest cut positions from the first to the last of ``positions``.
+def choose_cuts(positions: np.ndarray, penalties: np.ndarray, length: int, last: bool = True) -> list[int]:
+    """The cheapest cut positions, the first of ``positions`` left out.
 
     ``positions`` ascend by at most ``length`` from one to the next;
-    ``penalties`` holds what a cut at each costs.
+    ``penalties`` holds what a cut at each costs.  The last position is a cut
+    if ``last``; otherwise, as more text follows, the cuts may end at any
+    position less than ``length`` before it.
     """
     at, penalty = positions.tolist(), penalties.tolist()
     # A cut's key is its cost plus its position: the window from cut j to
@@ -68,7 +70,10 @@ def choose_cuts(positions: np.ndarray, penalties: np.ndarray, length: int) -> li
         while queue and key[queue[-1]] >= own:
             queue.pop()
         queue.append(i)
-    cuts, i = [], len(at) - 1
+    i = len(at) - 1
+    if not last:
+        i = min((j for j in range(1, len(at)) if at[j] > at[-1] - length), key=lambda j: key[j] - at[j])
+    cuts = []
     while i:
         cuts.append(at[i])
         i = back[i]
@@ -98,7 +103,7 @@ class _Stream:
         self.documents.append((doc_id, ids, 0))
         self.size += len(ids)
 
-    def _cuts(self) -> list[int]:
+    def _cuts(self, last: bool) -> list[int]:
         positions, penalties, base = [np.zeros(1, np.int64)], [np.zeros(1)], 0
         for _, ids, done in self.documents:
             rest = ids[done:]
@@ -111,16 +116,13 @@ class _Stream:
             positions.append(at[order] + base)
             penalties.append(cost[order])
             base += len(rest)
-        return choose_cuts(np.concatenate(positions), np.concatenate(penalties), self.length)
+        return choose_cuts(np.concatenate(positions), np.concatenate(penalties), self.length, last)
 
     def take(self, last: bool) -> Iterator[tuple]:
-        """Pieces of the windows that are settled; all of them if ``last``."""
+        """Pieces of full windows; of all remaining tokens if ``last``."""
         if not self.size:
             return
-        cuts = self._cuts()
-        # Later text can still change the last windows of the buffer.
-        settled = cuts if last else cuts[:-2]
-        sizes = np.diff([0, *settled]).tolist()
+        sizes = np.diff([0, *self._cuts(last)]).tolist()
         if last:
             sizes[-1:] = split_remainder(sizes[-1], self.length, self.costs.inner_cut)
         for size in sizes:
