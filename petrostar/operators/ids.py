@@ -18,32 +18,19 @@ from petrostar.session import checkpoint_root
 # monotonically_increasing_id() keeps the partition index above bit 33.
 _PARTITION_SHIFT = 33
 
-# Inputs up to this many rows are numbered by one ordered window instead:
-# one task sorts them, and as the order is total the ids are deterministic
-# without a checkpoint.
-SMALL_INPUT_ROWS = 200_000
-
 
 def sequential_ids(df: DataFrame, order: list[Column | str], id_col: str = "id",
                    start: int | str = 1, group: str | None = None) -> DataFrame:
     """Add ``id_col`` numbering rows ``start, start + 1, ...`` in ``order``.
 
-    Inputs of at most ``SMALL_INPUT_ROWS`` rows (checked with a count that
-    stops early) are numbered by an ordered window in one task; larger ones
-    by the range-partitioned plan described above.
-
     With ``group``, rows are numbered separately within each group value.
     ``start`` is a number or the name of a column holding each group's first
     id.  ``order`` must be a total order within a group for the ids to be
     deterministic.
     """
-    spark = df.sparkSession
+    checkpoint_root(df.sparkSession)
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     first = F.col(start) if isinstance(start, str) else F.lit(start)
-    if df.limit(SMALL_INPUT_ROWS + 1).count() <= SMALL_INPUT_ROWS:
-        w = (Window.partitionBy(group) if group else Window.partitionBy()).orderBy(*cols)
-        return df.withColumn(id_col, (first + F.row_number().over(w) - 1).cast("bigint"))
-    checkpoint_root(spark)
     keys = ([F.col(group)] if group else []) + cols
     g = F.col(group) if group else F.lit(0)
     numbered = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)

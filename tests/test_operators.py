@@ -15,30 +15,19 @@ def test_sequential_ids_follow_the_order(spark):
     rnd = random.Random(7)
     rows = [(rnd.randrange(50), i, rnd.choice(["a", "b", None])) for i in range(3000)]
     df = spark.createDataFrame(rows, "k BIGINT, i BIGINT, s STRING").repartition(13)
-    from petrostar.operators import ids
-    saved, ids.SMALL_INPUT_ROWS = ids.SMALL_INPUT_ROWS, 100
-    try:
-        out = sequential_ids(df, ["k", "i"], start=101).collect()
-    finally:
-        ids.SMALL_INPUT_ROWS = saved
+    out = sequential_ids(df, ["k", "i"], start=101).collect()
     got = sorted((r.id, r.k, r.i) for r in out)
     want = [(101 + n, k, i) for n, (k, i, _) in enumerate(sorted((k, i, s) for k, i, s in rows))]
     assert got == want
 
 
-def test_sequential_ids_large_path_matches_small_path(spark, monkeypatch):
-    from petrostar.operators import ids
+def test_sequential_ids_number_each_group_on_its_own(spark):
     rnd = random.Random(3)
     rows = [(rnd.choice("xyz"), rnd.randrange(1000), i) for i in range(2000)]
     df = spark.createDataFrame(rows, "g STRING, k BIGINT, i BIGINT").repartition(7)
-    small = sorted(tuple(r) for r in sequential_ids(df, ["k", "i"], start=5, group="g").collect())
-    monkeypatch.setattr(ids, "SMALL_INPUT_ROWS", 10)
-    large = sorted(tuple(r) for r in sequential_ids(df, ["k", "i"], start=5, group="g").collect())
-    assert small == large
-    per_group = {}
-    for g, k, i, n in small:
-        per_group.setdefault(g, []).append(n)
-    assert all(sorted(v) == list(range(5, 5 + len(v))) for v in per_group.values())
+    got = sorted((r.g, r.id, r.k, r.i) for r in sequential_ids(df, ["k", "i"], start=5, group="g").collect())
+    want = [(g, n, k, i) for g in "xyz" for n, (_, k, i) in enumerate(sorted(r for r in rows if r[0] == g), 5)]
+    assert got == want
 
 
 def test_sequential_ids_on_empty_input(spark):
