@@ -18,21 +18,9 @@ def _path(data_dir: str, name: str) -> str:
     return posixpath.join(data_dir, f"{name}.parquet")
 
 
-def read_feed_lines(spark: SparkSession, data_dir: str, name: str = "feed_records",
-                    min_partitions: int | None = None) -> DataFrame:
-    """Landed feed lines ``(batch_id, position, body)``.
-
-    Parsing a line costs far more than reading it.  When the table is stored
-    in fewer splits than the cluster has task slots (a small table written as
-    one row group), the lines are spread round-robin over ``min_partitions``
-    (default: the default parallelism) so every slot parses.  Large tables
-    come in many splits and are read as they are.
-    """
-    df = spark.read.parquet(_path(data_dir, name)).select("batch_id", "position", "body")
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        df = df.repartition(want)
-    return df
+def read_feed_lines(spark: SparkSession, data_dir: str, name: str = "feed_records") -> DataFrame:
+    """Landed feed lines ``(batch_id, position, body)``, in the splits they are stored in."""
+    return spark.read.parquet(_path(data_dir, name)).select("batch_id", "position", "body")
 
 
 def read_feed_batches(spark: SparkSession, data_dir: str, name: str = "feed_batches") -> DataFrame:
