@@ -20,12 +20,7 @@ FEED_FIELDS = (
     ("sale", "sale"),
 )
 
-CORRUPT_COLUMN = "_corrupt_record"
-
-FEED_VALUE_SCHEMA = (
-    "country VARIANT, petroleum_product VARIANT, year VARIANT, sale VARIANT, "
-    f"{CORRUPT_COLUMN} STRING"
-)
+FEED_VALUE_SCHEMA = "ARRAY<STRUCT<country: VARIANT, petroleum_product: VARIANT, year: VARIANT, sale: VARIANT>>"
 
 # A whole-number string: optional white space, optional sign, decimal digits,
 # optional white space.  Underscores, decimal points and exponents are refused.
@@ -35,16 +30,21 @@ INTEGER_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
 def parse_feed_body(body: Column | str) -> Column:
     """Parse a feed line into a struct of the four variant fields.
 
-    The struct is NULL for empty text; its corrupt-record field holds the text
-    when the line is not valid JSON or not a JSON object.
+    The struct is NULL when the line is anything but one JSON object.  Spark's
+    parser stops after the first value of a text, so the line is read as the
+    only element of an array: whatever follows the object then breaks it.
     """
-    return F.from_json(body, FEED_VALUE_SCHEMA,
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    text = F.col(body) if isinstance(body, str) else body
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), FEED_VALUE_SCHEMA,
+                           {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    # The transform binds the parsed array to a variable, so it is parsed once.
+    only = F.transform(F.array(elements), lambda a: F.when(F.size(a) == 1, F.get(a, F.lit(0))))
+    return F.get(only, F.lit(0))
 
 
 def is_json_object(parsed: Column) -> Column:
     """True when the parsed line was a well-formed JSON object."""
-    return parsed.isNotNull() & parsed.getField(CORRUPT_COLUMN).isNull()
+    return parsed.isNotNull()
 
 
 def _kind(value: Column) -> Column:
