@@ -9,8 +9,8 @@
 * ``replay_batches`` rebuilds a star by appending each delivery in turn.
 
 Ids are dense and follow arrival order (landing time, then batch id, then
-position).  They are assigned by ``sequential_ids``, which never moves more
-than a size-checked small input into one task.  Every job validates first, writes rejects to a quarantine
+position).  They are assigned by ``sequential_ids``, which never moves all
+rows into one task.  Every job validates first, writes rejects to a quarantine
 table, then writes dimensions before facts, so an interrupted load never
 leaves a fact without its members.
 """
@@ -36,8 +36,10 @@ from petrostar.plans.feed import TYPED_LINES_SQL
 from petrostar.sources.star import (
     Star,
     create_star_if_absent,
+    new_load_id,
     read_star,
     table_path,
+    write_load,
     write_star,
 )
 
@@ -66,8 +68,8 @@ def arrival_records(typed: DataFrame, batches: DataFrame) -> DataFrame:
 
 def write_quarantine(typed: DataFrame, root: str, mode: str) -> None:
     """Write every distinct rejected line, its reason and its text."""
-    (typed.where(F.col("reason").isNotNull()).select("batch_id", "position", "reason", "body")
-     .write.mode(mode).parquet(table_path(root, QUARANTINE_TABLE)))
+    rejected = typed.where(F.col("reason").isNotNull()).select("batch_id", "position", "reason", "body")
+    write_load(rejected, table_path(root, QUARANTINE_TABLE), new_load_id(), mode)
 
 
 def build_star(records: DataFrame, stored: Star | None = None) -> tuple[Star, DataFrame]:

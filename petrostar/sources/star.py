@@ -2,14 +2,20 @@
 
 A star lives in one folder (local path or any Hadoop file system URI) with one
 Parquet table per name, ``<root>/<table>.parquet``.  Schemas are fixed.
+
+Facts and rejected lines are partitioned by the load that wrote them, whether
+a batch load or a stream's micro-batch, so loads of either kind can share a
+star.  Facts written elsewhere may also lie in the table's folder itself.
 """
 
 from __future__ import annotations
 
 import posixpath
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 STAR_TABLES = ("dim_country", "dim_product", "dim_year", "fact_sale")
 
@@ -21,6 +27,23 @@ STAR_SCHEMAS = {
 }
 
 
+# Partition column of the tables that every load adds to.
+LOAD_COLUMN = "load_id"
+
+
+def new_load_id() -> str:
+    """A partition value that no other load uses."""
+    return f"batch-{uuid.uuid4().hex}"
+
+
+def write_load(df: DataFrame, path: str, load_id: str, mode: str = "append") -> None:
+    """Add ``df`` to the table at ``path`` as load ``load_id``; mode
+    ``overwrite`` removes all other loads, ``replay`` only this one's rows."""
+    replay = mode == "replay"
+    (df.withColumn(LOAD_COLUMN, F.lit(load_id)).write.mode("overwrite" if replay else mode)
+     .option("partitionOverwriteMode", "dynamic" if replay else "static").partitionBy(LOAD_COLUMN).parquet(path))
+
+
 def table_path(root: str, name: str) -> str:
     return posixpath.join(root, f"{name}.parquet")
 
@@ -44,7 +67,8 @@ class Star:
 
 
 def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
-    df = spark.read.parquet(table_path(root, name))
+    # The schema is given because a table without facts has no files to take it from.
+    df = spark.read.schema(STAR_SCHEMAS[name]).parquet(table_path(root, name))
     casts = [f"CAST({col} AS {typ}) AS {col}"
              for col, typ in (part.strip().split(" ") for part in STAR_SCHEMAS[name].split(","))]
     return df.selectExpr(*casts)
@@ -70,14 +94,20 @@ def create_star_if_absent(spark: SparkSession, root: str, tables: tuple[str, ...
     Save mode ``ignore`` leaves an existing table and its rows untouched.
     """
     for name in tables:
-        empty_table(spark, name).write.mode("ignore").parquet(table_path(root, name))
+        if name == "fact_sale":
+            write_load(empty_table(spark, name), table_path(root, name), new_load_id(), "ignore")
+        else:
+            empty_table(spark, name).write.mode("ignore").parquet(table_path(root, name))
 
 
 def write_star(star: Star, root: str, mode: str = "overwrite") -> None:
     """Write dimensions first, then facts, so a stop in between leaves only
     unused members and never a fact without its members."""
     for name, df in star.tables().items():
-        df.select(*_columns(name)).write.mode(mode).parquet(table_path(root, name))
+        if name == "fact_sale":
+            write_load(df.select(*_columns(name)), table_path(root, name), new_load_id(), mode)
+        else:
+            df.select(*_columns(name)).write.mode(mode).parquet(table_path(root, name))
 
 
 def copy_star(spark: SparkSession, source_root: str, target_root: str) -> None:
