@@ -53,7 +53,7 @@ class ByteTokens:
     ``add_special_tokens=False``; the ids of up to ``capacity`` chunks are
     remembered between calls."""
 
-    def __init__(self, path: str, capacity: int = 60_000):
+    def __init__(self, path: str, capacity: int = 30_000):
         model, symbols = read_model(path), byte_symbols()
         with open(path, encoding="utf-8") as f:
             special = {t["content"]: t["id"] for t in json.load(f)["added_tokens"]}
