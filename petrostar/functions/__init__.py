@@ -8,10 +8,12 @@ from petrostar.functions.coercion import (
     parse_feed_body,
 )
 from petrostar.functions.periods import fixed_period, open_period
+from petrostar.functions.validation import feed_reason
 
 __all__ = [
     "FEED_FIELDS",
     "FEED_VALUE_SCHEMA",
+    "feed_reason",
     "fixed_period",
     "json_integer",
     "json_name",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from petrostar.functions.coercion import (
     FEED_FIELDS,
+    is_json_object,
     json_integer,
     json_name_invalid,
 )
@@ -33,6 +34,11 @@ def reason_for(is_object: Column, field: Callable[[str], Column]) -> Column:
     return reason
 
 
+def feed_reason(parsed: Column) -> Column:
+    """Reject reason of a line parsed by ``parse_feed_body``."""
+    return reason_for(is_json_object(parsed), parsed.getField)
+
+
 def variant_field(value: Column, key: str) -> Column:
     """The variant under ``key`` of a variant object, SQL NULL when absent."""
     return F.try_variant_get(value, f"$.{key}", "variant")

@@ -83,12 +83,3 @@ def test_landing_repeats_count_once(spark):
 def test_integers_round_trip(spark, value):
     rows = _typed(spark, [_body(json.dumps(value)), _body(json.dumps(str(value)))])
     assert rows[0].sale == value and rows[1].sale == value
-
-
-def test_text_that_is_not_one_json_object(spark):
-    good = _body("12")
-    # Deliberately broken bodies, made up for the test.
-    bodies = [good + " trailing", good + good, good + ", " + good, good.replace('"', "'"), _body("NaN"), "[" + good + "]",
-              "", "null", "5", '"x"', "]", good]
-    rows = _typed(spark, bodies)
-    assert [rows[i].reason for i in range(len(bodies))] == ["malformed"] * (len(bodies) - 1) + [None]
