@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import xxhash
 
@@ -19,10 +21,14 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 class WordHasher:
-    """Hashes words, remembering up to ``capacity`` of them between calls."""
+    """Hashes words, remembering up to ``capacity`` of them between calls.
+
+    ``part`` picks what of a word is hashed, the whole word by default.
+    """
 
-    def __init__(self, capacity: int = 500_000):
+    def __init__(self, capacity: int = 500_000, part: Callable[[str], str] | None = None):
         self.capacity = capacity
+        self.part = part or (lambda word: word)
         self._known: dict = {}
 
     def __call__(self, words: list) -> np.ndarray:
@@ -30,7 +36,7 @@ class WordHasher:
         if len(known) > self.capacity:
             known.clear()
         for word in set(words).difference(known):
-            known[word] = xxhash.xxh3_64_intdigest(word)
+            known[word] = xxhash.xxh3_64_intdigest(self.part(word))
         return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
 
 

@@ -6,7 +6,16 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from petrostar.llm.importance import best_cut, document_importance, fit_selection, judge_importance, kth_largest, select_documents
+from petrostar.llm.importance import (
+    Selection,
+    best_cut,
+    document_importance,
+    fit_selection,
+    fit_toxic_model,
+    judge_importance,
+    kth_largest,
+    select_documents,
+)
 from petrostar.llm.tables import read_table
 
 DOCS = "doc_id BIGINT, text STRING"
@@ -52,4 +61,18 @@ def test_labels_of_the_table_are_found_again(spark, data_root):
     judged = document_importance(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
     share = {(r.quality, r.toxic): r.kept for r in judged.groupBy("quality", "toxic").agg(
         F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
-    assert share[1, 0] > 0.95 and share[0, 0] < 0.05
+    assert share[1, 0] > 0.95 and share[0, 0] < 0.05 and share[1, 1] < 0.1
+
+
+def test_copies_of_a_toxic_text_mark_only_its_abusive_words(spark):
+    # Made-up texts: "slur" words stand for abuse.
+    def text(i, toxic):
+        r = random.Random(i)
+        return " ".join(f"slur{r.randrange(3)}" if toxic and k % 10 == 0 else f"{r.randrange(900)}word" for k in range(60))
+
+    rows = [(i, text(i if i % 8 or i < 600 else 0, i % 8 == 0), int(i % 8 == 0)) for i in range(1_600)]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, toxic INT")
+    model = fit_toxic_model(docs.drop("toxic"), docs.select("doc_id", "toxic").where("doc_id < 1200"))
+    assert 0 < (model.weights > 0).sum() <= 3
+    judged = docs.select("toxic", Selection(model.weights, 0.0, model).ratios("text")["toxic_ratio"].alias("ratio")).collect()
+    assert all((r.ratio > model.limit) == (r.toxic == 1) for r in judged)
