@@ -35,11 +35,16 @@ INTEGER_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
 def parse_feed_body(body: Column | str) -> Column:
     """Parse a feed line into a struct of the four variant fields.
 
-    The struct is NULL for empty text; its corrupt-record field holds the text
-    when the line is not valid JSON or not a JSON object.
+    The struct is NULL unless the line holds exactly one JSON value; its
+    corrupt-record field holds the text when that value is not an object.
+    Spark's parser stops after the first value of a text, so the values are
+    counted first, as elements of an array.
     """
-    return F.from_json(body, FEED_VALUE_SCHEMA,
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    text = F.col(body) if isinstance(body, str) else body
+    values = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    return F.from_json(F.when(values == 1, text), FEED_VALUE_SCHEMA,
+                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN,
+                        "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def is_json_object(parsed: Column) -> Column:
@@ -75,3 +80,13 @@ def json_name(value: Column) -> Column:
     """A name as text: strings exactly as sent, other scalars as their JSON
     text, JSON null as NULL."""
     return F.try_variant_get(value, "$", "string")
+
+
+def json_name_as_sent(value: Column, key: str, body: Column) -> Column:
+    """``json_name`` of the field ``key`` of the line ``body``, where a number
+    keeps the digits it was sent with, such as ``1.50`` or ``1e3``."""
+    digits = F.regexp_extract(body, rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    # A nested object may hold the same key, so the digits must give the value.
+    same = digits.try_cast("double") == F.try_variant_get(value, "$", "double")
+    rewritten = _kind(value).rlike("^(DECIMAL|DOUBLE|FLOAT)")
+    return F.when(rewritten & same, digits).otherwise(json_name(value))

@@ -274,6 +274,15 @@ def star_load_replace(spark: SparkSession, data_dir: str, target: str | None = N
     return loads.load_replace(spark, _lines(spark, data_dir), _batches(spark, data_dir), target)
 
 
+def star_load_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write each delivery as the JSON array file it came as, then load the files."""
+    from petrostar.sources.json_files import write_batch_files
+    target = target or fresh_dir(spark, "star")
+    batches = _batches(spark, data_dir)
+    write_batch_files(_lines(spark, data_dir), batches, f"{target}/delivered")
+    return loads.load_array_files(spark, f"{target}/delivered", batches, f"{target}/star")
+
+
 def star_load_strict(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     target = target or fresh_dir(spark, "star")
     return loads.load_strict(spark, _lines(spark, data_dir), _batches(spark, data_dir), target)

@@ -10,6 +10,7 @@ from petrostar.functions.coercion import (
     is_json_object,
     json_integer,
     json_name,
+    json_name_as_sent,
     json_name_invalid,
     parse_feed_body,
 )
@@ -27,18 +28,18 @@ def parse_lines(lines: DataFrame, keep_body: bool = False) -> DataFrame:
     field's variant kind and integer value are computed once per line.
     """
     extra = ["body"] if keep_body else []
-    parsed = lines.select(*LINE_KEY, *extra, parse_feed_body("body").alias("_p"))
+    parsed = lines.select(*LINE_KEY, *extra, F.col("body").alias("_sent"), parse_feed_body("body").alias("_p"))
     p = F.col("_p")
     fields = parsed.select(
-        *LINE_KEY, *extra, is_json_object(p).alias("_object"),
+        *LINE_KEY, *extra, "_sent", is_json_object(p).alias("_object"),
         *[p.getField(key).alias(f"_v_{name}") for key, name in FEED_FIELDS])
     values = fields.select(
         *LINE_KEY, *extra, "_object",
         *[F.col(f"_v_{name}").isNull().alias(f"_missing_{name}") for _, name in FEED_FIELDS],
         json_name_invalid(F.col("_v_country")).alias("_bad_country"),
         json_name_invalid(F.col("_v_product")).alias("_bad_product"),
-        json_name(F.col("_v_country")).alias("_country"),
-        json_name(F.col("_v_product")).alias("_product"),
+        json_name_as_sent(F.col("_v_country"), "country", F.col("_sent")).alias("_country"),
+        json_name_as_sent(F.col("_v_product"), "petroleum_product", F.col("_sent")).alias("_product"),
         json_integer(F.col("_v_year")).alias("_year"),
         json_integer(F.col("_v_sale")).alias("_sale"))
     reason = F.when(~F.col("_object"), F.lit("malformed"))

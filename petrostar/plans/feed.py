@@ -11,7 +11,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -88,38 +88,40 @@ def feed_batch_quality(lines: DataFrame, batches: DataFrame) -> DataFrame:
         (F.col("declared_records") == n).alias("declared_ok"))
 
 
+def _digest(text: str) -> Column:
+    return F.unhex(F.sha2(F.col(text).cast("binary"), 256))
+
+
 def duplicate_records_in_batch(lines: DataFrame) -> DataFrame:
     """Bodies standing at two or more positions of one batch, byte for byte.
 
-    A first pass groups a 64-bit hash of each distinct line's text, which
-    finds every candidate without shuffling the text; only lines of candidate
-    (batch, hash) pairs are then grouped on their exact text.
+    Texts are compared by their SHA-256 digests.  The text itself is read only
+    for the first position of each repeated body.
     """
-    hashed = lines.withColumn("_h", F.xxhash64("body"))
-    per_line = distinct_lines(hashed.select(*LINE_KEY, "_h"))
-    candidates = (per_line.groupBy("batch_id", "_h").agg(F.count(F.lit(1)).alias("_n"))
-                  .where(F.col("_n") >= 2).select("batch_id", "_h"))
-    exact = distinct_lines(hashed.join(candidates, ["batch_id", "_h"], "left_semi")
-                           .select(*LINE_KEY, "body"))
-    return (exact.groupBy("batch_id", "body")
-            .agg(F.count(F.lit(1)).alias("n_positions"), F.min("position").alias("first_position"))
-            .where(F.col("n_positions") >= 2))
+    per_line = distinct_lines(lines.select(*LINE_KEY, _digest("body").alias("_digest")))
+    repeated = (per_line.groupBy("batch_id", "_digest")
+                .agg(F.count(F.lit(1)).alias("n_positions"), F.min("position").alias("position"))
+                .where(F.col("n_positions") >= 2).drop("_digest"))
+    return (lines.join(repeated, list(LINE_KEY)).groupBy(*LINE_KEY)
+            .agg(F.first("body").alias("body"), F.first("n_positions").alias("n_positions"))
+            .select("batch_id", "body", "n_positions", F.col("position").alias("first_position")))
 
 
 def redelivered_files(lines: DataFrame, batches: DataFrame) -> DataFrame:
     """Files delivered more than once, the first delivery, and whether all
     deliveries carry the same (position, body) lines.
 
-    Contents are equal exactly when every distinct (position, body) of the
-    file is held by every one of its batches.
+    Contents are equal when every distinct (position, body) of the file is
+    held by every one of its batches; bodies are compared by SHA-256 digest.
     """
     files = batches.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_batches"),
         F.min(F.struct("landed_at", "batch_id")).getField("batch_id").alias("first_batch_id"))
     files = files.where(F.col("n_batches") >= 2)
     members = batches.select("batch_id", "file_name").join(files.select("file_name"), "file_name", "left_semi")
-    held = (distinct_lines(lines.join(members, "batch_id").select("file_name", *LINE_KEY, "body"))
-            .groupBy("file_name", "position", "body").agg(F.count(F.lit(1)).alias("_holders")))
+    digests = lines.select(*LINE_KEY, _digest("body").alias("_digest"))
+    held = (distinct_lines(digests.join(members, "batch_id").select("file_name", *LINE_KEY, "_digest"))
+            .groupBy("file_name", "position", "_digest").agg(F.count(F.lit(1)).alias("_holders")))
     per_file = held.groupBy("file_name").agg(F.min("_holders").alias("_min_holders"))
     out = files.join(per_file, "file_name", "left")
     same = F.col("_min_holders").isNull() | (F.col("_min_holders") == F.col("n_batches"))

@@ -2,6 +2,7 @@
 
 * ``load_replace`` builds a fresh star from the whole feed and overwrites the
   stored one.
+* ``load_array_files`` does the same from delivered JSON files.
 * ``load_strict`` refuses the load, writing nothing, when any line is rejected.
 * ``load_append`` adds the feed as a new batch: unseen members get new ids,
   stored ids never change, facts are appended.
@@ -33,6 +34,7 @@ from petrostar.operators.dimensions import (
 from petrostar.operators.ids import sequential_ids
 from petrostar.operators.typed import distinct_lines, only_rejected, parse_lines
 from petrostar.plans.feed import TYPED_LINES_SQL
+from petrostar.sources.json_files import typed_elements
 from petrostar.sources.star import (
     Star,
     create_star_if_absent,
@@ -44,6 +46,7 @@ from petrostar.sources.star import (
 )
 
 QUARANTINE_TABLE = "feed_rejects"
+BROKEN_FILES_TABLE = "broken_files"
 FACT_COLUMNS = ["id", "country_id", "product_id", "year_id", "sale"]
 LOADED_COLUMNS = FACT_COLUMNS + ["country", "product", "year"]
 
@@ -121,14 +124,29 @@ def load_replace(spark: SparkSession, lines: DataFrame, batches: DataFrame, root
     Returns the stored facts with member values.  The ids depend only on the
     feed, so a rerun after a stop writes the same tables.
     """
+    return _replace_star(spark, typed_once(lines), batches, root)
+
+
+def _replace_star(spark: SparkSession, typed: DataFrame, batches: DataFrame, root: str) -> DataFrame:
     create_star_if_absent(spark, root)
-    typed = typed_once(lines)
     write_quarantine(typed, root, "overwrite")
     star, _ = build_star(arrival_records(typed, batches))
     write_star(star, root, mode="overwrite")
     return loaded_facts(read_star(spark, root))
 
 
+def load_array_files(spark: SparkSession, files: str, batches: DataFrame, root: str) -> DataFrame:
+    """Load the delivered JSON array files under ``files`` into a fresh star
+    under ``root``, replacing it.
+
+    Ids and facts equal those of ``load_replace`` over the same records.
+    Files that are not a JSON array are listed in the table ``broken_files``.
+    """
+    typed, broken = typed_elements(spark, files)
+    broken.write.mode("overwrite").parquet(table_path(root, BROKEN_FILES_TABLE))
+    return _replace_star(spark, typed.checkpoint(eager=True), batches, root)
+
+
 def load_strict(spark: SparkSession, lines: DataFrame, batches: DataFrame, root: str) -> DataFrame:
     """The all-or-nothing load: raise before any write if any line fails."""
     first_bad = only_rejected(parse_lines(lines)).select("batch_id", "position", "reason")

@@ -71,6 +71,20 @@ def test_names_and_reason_order(spark):
     assert all(rows[i].country is None and rows[i].sale is None for i in (0, 1, 7))
 
 
+def test_only_one_json_object_is_a_record(spark):
+    # Made-up bodies that a lenient parser would take for records.
+    good = _body("1")
+    bodies = [good + " trailing", good + good, good + "," + good, good.replace('"', "'"), _body("NaN"), " " + good + "\n"]
+    rows = _typed(spark, bodies)
+    assert [rows[i].reason for i in range(len(bodies))] == ["malformed"] * 5 + [None]
+
+
+def test_numbers_as_names_keep_their_digits(spark):
+    sent = ["1.50", "1e3", "-0.10", "42", "true"]
+    rows = _typed(spark, [_body("1", country=text, extra='{"country": 7.0}') for text in sent])
+    assert [rows[i].country for i in range(len(sent))] == sent
+
+
 def test_landing_repeats_count_once(spark):
     from tests.conftest import LINES_SCHEMA
     body = _body("5")

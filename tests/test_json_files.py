@@ -1,8 +1,10 @@
 """Delivered JSON array files: write one per batch, read them back."""
 
+import json
 import os
 
 from petrostar import jobs
+from petrostar.plans.loads import load_array_files, load_replace
 from petrostar.sources.json_files import scan_array_files, write_batch_files
 from tests.conftest import GOLDEN, feed_frames
 
@@ -21,6 +23,28 @@ def test_round_trip_and_broken_files(spark, tmp_root):
                    (2, 3, "malformed", None)]
 
 
+def test_file_beyond_the_variant_limit_keeps_every_record(spark, tmp_root):
+    # A made-up delivery of 150 MB in 150 elements.
+    body = json.dumps(GOLDEN[0] | {"notes": "x" * 1_000_000})
+    os.makedirs(tmp_root + "/large/batch_id=1")
+    with open(tmp_root + "/large/batch_id=1/delivery.txt", "w") as f:
+        f.write("[" + ",\n".join([body] * 150) + "]")
+    records, broken = scan_array_files(spark, tmp_root + "/large")
+    assert records.where("reason IS NULL").count() == 150 and broken.count() == 0
+
+
+def test_loading_files_equals_loading_their_lines(spark, tmp_root):
+    # Made-up deliveries; the second file is cut short.
+    feed = {1: GOLDEN[:3] + ['"x"'], 2: [GOLDEN[3], '{"year": "20'], 3: GOLDEN[4:]}
+    lines, batches = feed_frames(spark, feed)
+    write_batch_files(lines, batches, tmp_root + "/delivered")
+    from_files = load_array_files(spark, tmp_root + "/delivered", batches, tmp_root + "/a").collect()
+    from_lines = load_replace(spark, lines.where("batch_id <> 2"), batches, tmp_root + "/b").collect()
+    assert from_files and sorted(map(str, from_files)) == sorted(map(str, from_lines))
+    assert [r.batch_id for r in spark.read.parquet(tmp_root + "/a/broken_files.parquet").collect()] == [2]
+    assert [r.body for r in spark.read.parquet(tmp_root + "/a/feed_rejects.parquet").collect()] == ['"x"']
+
+
 def test_scan_equals_typed_records_of_clean_batches(spark, data_root, tmp_root):
     folder = os.path.join(data_root, "sf0.01")
     scanned = jobs.json_array_file_scan(spark, folder, tmp_root + "/scan")
