@@ -28,8 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petrostar.llm.hashing import WordHasher, window_hashes
-from petrostar.llm.tables import read_table, write_and_reread
-from petrostar.session import fresh_dir
+from petrostar.llm.tables import read_table
 
 BUCKET_BITS = 18
 # Added to observed and expected counts alike, so rare features say little.
@@ -221,9 +220,10 @@ def fit_selection(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
 
     Good documents have quality 1 and are not toxic.  About ``sample_rows``
     labels, chosen by a hash of the id, are used: two thirds for the target
-    model, one third to find the share of documents to take.  That share of
-    all documents is then taken, but for toxic ones.  Without labels of both
-    kinds all are.
+    model, one third to find the key that best parts good from other
+    documents.  All documents that reach it are then taken, but for toxic ones,
+    so how many are depends on the documents and not on the mix of labels.
+    Without labels of both kinds all are.
     """
     toxic_model = fit_toxic_model(docs, labels)
     known = _labelled_sample(labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").select(
@@ -235,16 +235,12 @@ def fit_selection(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     expected = every * (good.sum() / max(every.sum(), 1))
     weights = np.log((good + SMOOTHING) / (expected + SMOOTHING)).astype(np.float32)
 
-    keys = write_and_reread(
-        joined.select(sample_key(_log_ratio(weights, "text"), "doc_id").alias("key"),
-                      F.when(~fit & ~F.col("toxic"), F.col("good")).alias("good")),
-        f"{fresh_dir(docs.sparkSession, 'importance')}/keys")
-    held = keys.where("good IS NOT NULL").toPandas()
+    held = joined.where(~fit & ~F.col("toxic")).select(
+        sample_key(_log_ratio(weights, "text"), "doc_id").alias("key"), "good").toPandas()
     scores, is_good = held["key"].to_numpy(float), held["good"].to_numpy(bool)
     if not is_good.any() or is_good.all():
         return Selection(weights, float("-inf"), toxic_model)
-    taken = (scores >= best_cut(scores, is_good)).mean()
-    return Selection(weights, kth_largest(keys, round(taken * keys.count())), toxic_model)
+    return Selection(weights, best_cut(scores, is_good), toxic_model)
 
 
 def judge_importance(docs: DataFrame, selection: Selection) -> DataFrame:

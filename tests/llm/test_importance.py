@@ -48,6 +48,15 @@ def test_unlabelled_junk_is_left_out(spark):
     assert sum(r.kept == (r.doc_id % 4 > 0) for r in judged) > 0.97 * len(judged)
 
 
+def test_mix_of_labels_does_not_set_how_many_are_taken(spark):
+    docs = spark.createDataFrame([(i, made_up(i)) for i in range(1_600)], DOCS).cache()
+    for good, junk in ((16, 4), (4, 16)):
+        # Of the first 800 documents, every fourth is junk; one kind is labelled less often.
+        labels = spark.createDataFrame([(i, int(i % 4 > 0), 0) for i in range(800) if i % 16 < (good if i % 4 else junk)], LABELS)
+        judged = judge_importance(docs, fit_selection(docs, labels)).where("doc_id >= 800").collect()
+        assert sum(r.kept == (r.doc_id % 4 > 0) for r in judged) > 0.97 * len(judged), (good, junk)
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, None, 1), (1, "", 2), (1, "a", 3), (1, "a", 3)], DOCS + ", good INT")
     labels = spark.createDataFrame([], LABELS)
