@@ -4,6 +4,8 @@ A passage is aligned with a notice on the words that occur once in each: the
 longest run of them in the same order gives anchors, and the gaps between
 anchors are aligned in the same way.  The share of the notice that finds its
 place is its coverage, so edited, rewrapped or partly cut notices are found.
+The words that tell a licence from its relatives, such as its version, have to
+be the notice's own whatever the coverage.
 
 Only passages that hold enough of a notice's words are aligned.  The whole
 text is searched, and a notice that occurs again is reported again.
@@ -31,6 +33,9 @@ SHORT_WORDS = 12
 # A passage may be longer than the notice by this factor.
 STRETCH = 1.25
 _WORD = re.compile(r"\w+")
+# The kind and version by which related licences differ, in words with single spaces.
+_KIND = re.compile(r"\b(?:([la])(?:esser |ibrary |ffero )?)?(?:general public|gpl)\b|\bcc by((?: (?:nc|nd|sa))*)\b")
+_VERSION = re.compile(r"\b(?:v|version|license|gpl|by|nc|nd|sa) ?(\d)\b")
 
 MATCH_SCHEMA = "doc_id BIGINT, license STRING, coverage DOUBLE, first_word BIGINT, last_word BIGINT"
 
@@ -68,6 +73,14 @@ def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
+def identity(words: list[str]) -> tuple | None:
+    """What tells the first licence named in ``words`` from its relatives: its
+    kind and version; None without a version."""
+    text = " ".join(words)
+    kind, version = _KIND.search(text), _VERSION.search(text)
+    return version and (version[1], kind[1] or kind[2] or "" if kind else "")
+
+
 class LicenseScanner:
     def __init__(self, templates: list[tuple[str, str]], coverage: float = COVERAGE):
         self.templates = [(name, _WORD.findall(text.lower())) for name, text in templates]
@@ -95,14 +108,17 @@ class LicenseScanner:
         span = int(len(template) * STRETCH)
         need = len(template) * (self.coverage if len(template) >= SHORT_WORDS else 1)
         dense = np.searchsorted(at, at + span) - np.arange(len(at)) >= need
-        done = -1
+        named, done = identity(template), -1
         for start in at[dense].tolist():
             if start <= done or words[start] not in template[:max(1, int(len(template) - need) + 1)]:
                 continue
             pairs = align(words[start:start + span], template)
             if len(pairs) >= need:
+                first = start + pairs[0][0]
+                if named and identity(words[first:first + span]) != named:
+                    continue
                 done = start + pairs[-1][0]
-                yield len(pairs) / len(template), start + pairs[0][0], done
+                yield len(pairs) / len(template), first, done
 
 
 def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, coverage: float = COVERAGE) -> DataFrame:

@@ -41,6 +41,21 @@ def test_edited_notice_and_clean_text():
     assert SCANNER.scan("the license of the software is under this version and the terms of the copy " * 200) == []
 
 
+def test_related_licences_are_told_apart():
+    def found(text):
+        return {m[0] for m in SCANNER.scan(f"Some text. {text} More text with 3 or 4 words.")}
+
+    gpl = "This work is licensed under the GNU {}General Public License, {}."
+    assert found(gpl.format("", "version 3")) == found(gpl.format("", "v3")) == {"GPL-3.0"}
+    assert found("This work is licensed under version 3 of the GNU General Public License.") == {"GPL-3.0"}
+    header = next(text for name, text in TEMPLATES if name == "GPL-3.0" and "redistribute" in text)
+    for other in (gpl.format("", "version 2"), gpl.format("Lesser ", "version 3"), gpl.format("Affero ", "version 3"),
+                  header.replace("version 3", "version 2"), header.replace("GNU", "GNU Lesser")):
+        assert "GPL-3.0" not in found(other), other
+    for terms in ("BY", "BY-NC", "BY-ND", "BY-SA", "BY-NC-SA", "BY-NC-ND"):
+        assert found(f"Licensed under CC {terms} 4.0.") == {f"CC-{terms}-4.0"}
+
+
 def test_odd_rows(spark):
     mit = "Released under the MIT License."
     docs = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (None, mit, "x"), (3, mit, None), (3, mit, None)],
