@@ -84,29 +84,36 @@ def identity(words: list[str]) -> tuple | None:
 class LicenseScanner:
     def __init__(self, templates: list[tuple[str, str]], coverage: float = COVERAGE):
         self.templates = [(name, _WORD.findall(text.lower())) for name, text in templates]
-        self.coverage = coverage
         self._holders = {w: sum(1 << i for i, (_, t) in enumerate(self.templates) if w in t)
                          for _, words in self.templates for w in words}
+        self._row = {w: i for i, w in enumerate(self._holders)}
+        # How often each word is in each template.
+        self._uses = np.array([[t.count(w) for _, t in self.templates] for w in self._row])
+        self._needs = np.array([len(t) * (coverage if len(t) >= SHORT_WORDS else 1) for _, t in self.templates])
 
     def scan(self, text: str) -> list[tuple[str, float, int, int]]:
         """Licence, coverage, first and last word of each notice in ``text``;
         where notices overlap, the one with most of its words there."""
         words = _WORD.findall(text.lower())
+        present = [self._row[w] for w in self._row.keys() & words]
+        possible = np.flatnonzero(self._uses[present].sum(axis=0) >= self._needs).tolist()
+        if not possible:
+            return []
         held = np.fromiter(map(self._holders.get, words, [0] * len(words)), np.int64, len(words))
         some = np.flatnonzero(held)
         found = []
-        for i, (name, template) in enumerate(self.templates):
+        for i in possible:
+            name, template = self.templates[i]
             found += [(-m[0] * len(template), (name, *m))
-                      for m in self._find(words, some[held[some] >> i & 1 == 1], template)]
+                      for m in self._find(words, some[held[some] >> i & 1 == 1], template, self._needs[i])]
         kept: list[tuple[str, float, int, int]] = []
         for _, match in sorted(found):
             if all(match[2] > k[3] or match[3] < k[2] for k in kept):
                 kept.append(match)
         return kept
 
-    def _find(self, words: list[str], at: np.ndarray, template: list[str]) -> Iterator[tuple[float, int, int]]:
+    def _find(self, words: list[str], at: np.ndarray, template: list[str], need: float) -> Iterator[tuple[float, int, int]]:
         span = int(len(template) * STRETCH)
-        need = len(template) * (self.coverage if len(template) >= SHORT_WORDS else 1)
         dense = np.searchsorted(at, at + span) - np.arange(len(at)) >= need
         named, done = identity(template), -1
         for start in at[dense].tolist():

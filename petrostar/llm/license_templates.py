@@ -1,10 +1,13 @@
 """Licence notices to look for, by SPDX identifier.
 
+A reservation of all rights is no listed licence, so its identifier is a
+``LicenseRef``.
 Each entry is a notice as authors put it into files; a licence may have
 several.  Only words count, not case, punctuation or line breaks.
 """
 
 TEMPLATES = [
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
      except in compliance with the License. You may obtain a copy of the License at
@@ -24,11 +27,39 @@ TEMPLATES = [
     ("GPL-3.0", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
      General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
      option) any later version."""),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", """This program is free software; you can redistribute it and/or modify it under the terms of the GNU
+     General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your
+     option) any later version."""),
+    ("GPL-2.0", """This program is free software; you can redistribute it and/or modify it under the terms of the GNU
+     General Public License version 2 as published by the Free Software Foundation."""),
+    ("LGPL-2.0", """This library is free software; you can redistribute it and/or modify it under the terms of the GNU
+     Library General Public License as published by the Free Software Foundation; either version 2 of the License, or
+     (at your option) any later version."""),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-2.1", """This library is free software; you can redistribute it and/or modify it under the terms of the GNU
+     Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or
+     (at your option) any later version."""),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+     Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or
+     (at your option) any later version."""),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("AGPL-3.0", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+     Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or
+     (at your option) any later version."""),
     ("BSD-2-Clause", """Redistribution and use in source and binary forms, with or without modification, are permitted
      provided that the following conditions are met: Redistributions of source code must retain the above copyright
      notice, this list of conditions and the following disclaimer. Redistributions in binary form must reproduce the
      above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
      materials provided with the distribution."""),
+    ("BSD-3-Clause", """Redistribution and use in source and binary forms, with or without modification, are permitted
+     provided that the following conditions are met: Redistributions of source code must retain the above copyright
+     notice, this list of conditions and the following disclaimer. Redistributions in binary form must reproduce the
+     above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
+     materials provided with the distribution. Neither the name of the copyright holder nor the names of its
+     contributors may be used to endorse or promote products derived from this software without specific prior written
+     permission."""),
     ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
      hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""),
     ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of

@@ -67,7 +67,7 @@ def test_odd_rows(spark):
 def test_whole_table(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     marks = {"MIT License": "MIT", "GNU General Public License, version 3": "GPL-3.0", "CC BY-NC 4.0": "CC-BY-NC-4.0",
-             "Apache License, Version 2.0": "Apache-2.0"}
+             "Apache License, Version 2.0": "Apache-2.0", "All rights reserved.": "LicenseRef-All-Rights-Reserved"}
     docs = read_table(spark, folder, "documents").collect()
     want = {(d.doc_id, name) for d in docs for mark, name in marks.items() if mark in (d.text or "")}
     assert {(r.doc_id, r.license) for r in document_licenses(spark, folder).collect()} == want
