@@ -34,6 +34,9 @@ _WINDOW_STEPS = (1, 2, 4, 8, 16)
 _STEP = np.uint32(0x9E3779B1)
 _TEXTS_PER_CALL = 256
 _AGREEMENT = re.compile(r"(?<=\S) (?=\S)")
+# White space as the splitter knows it.  It recurses along a run, so long runs
+# are cut out before.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 def chunk_cuts(text: str, bits: int = CHUNK_BITS) -> list[int]:
@@ -63,15 +66,30 @@ class ByteTokens:
         if merged != sorted(merged):
             raise ValueError(f"{path}: ids do not follow the order of merges")
         self.encoding = tiktoken.Encoding("bytes", pat_str=UNITS, mergeable_ranks=ranks, special_tokens=special)
-        self.special = tuple(special)
+        self.token_bytes = dict(zip(ranks.values(), ranks)) | {i: token.encode() for token, i in special.items()}
+        self.special = special
+        self._special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
         self.capacity = capacity
         self.encoded_chunks = 0
         self._known: dict[str, tuple[int, int, np.ndarray]] = {}
 
+    def encode_plain(self, text: str) -> np.ndarray:
+        """The ids of ``text`` in one go, where special tokens' strings are plain text."""
+        parts, at = [], 0
+        for run in _LONG_SPACE.finditer(text):
+            # The last character belongs to what follows the run.
+            end = run.end() - (run.end() < len(text))
+            parts += [self.encoding.encode_to_numpy(text[at:run.start()], disallowed_special=()),
+                      np.array(self.encoding._encode_single_piece(text[run.start():end]), np.uint32)]
+            at = end
+        rest = self.encoding.encode_to_numpy(text[at:], disallowed_special=())
+        return np.concatenate([*parts, rest]) if parts else rest
+
     def _encode(self, text: str) -> np.ndarray:
         if any(s in text for s in self.special):
-            return np.array(self.encoding.encode(text, allowed_special="all"), np.uint32)
-        return np.array(self.encoding.encode_ordinary(text), np.uint32)
+            return np.concatenate([np.array([self.special[part]], np.uint32) if part in self.special else self.encode_plain(part)
+                                   for part in self._special.split(text)])
+        return self.encode_plain(text)
 
     def _chunk(self, chunk: str) -> tuple[int, int, np.ndarray]:
         """First and last place of agreement in ``chunk``, and the ids between."""

@@ -36,6 +36,12 @@ def test_texts_without_spaces_and_long_runs():
         assert ENCODER.encode(text).tolist() == expected(text)
 
 
+def test_very_long_white_space():
+    # Made-up texts, as broken exports can hold them.
+    for text in (" " * 2_000_000, "\n" * 2_000_000, "a" + " " * 1_500_000 + "b<|endoftext|>" + "\t \u3000" * 20_000 + "\nc d"):
+        assert ENCODER.encode(text).tolist() == expected(text)
+
+
 def test_a_shared_passage_is_encoded_once():
     passage = " ".join(f"word{i * i}" for i in range(2_000))
     assert len(chunk_cuts(passage)) > 10
