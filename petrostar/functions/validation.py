@@ -37,14 +37,3 @@ def reason_for(is_object: Column, field: Callable[[str], Column]) -> Column:
 def feed_reason(parsed: Column) -> Column:
     """Reject reason of a line parsed by ``parse_feed_body``."""
     return reason_for(is_json_object(parsed), parsed.getField)
-
-
-def variant_field(value: Column, key: str) -> Column:
-    """The variant under ``key`` of a variant object, SQL NULL when absent."""
-    return F.try_variant_get(value, f"$.{key}", "variant")
-
-
-def variant_reason(value: Column) -> Column:
-    """Reject reason of one JSON value already held as a variant."""
-    is_object = F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
-    return reason_for(is_object, lambda key: variant_field(value, key))

@@ -9,25 +9,24 @@ from petrostar.functions.coercion import (
     FEED_FIELDS,
     is_json_object,
     json_integer,
-    json_name,
     json_name_as_sent,
     json_name_invalid,
     parse_feed_body,
 )
-from petrostar.functions.validation import variant_field, variant_reason
 
 TYPED_COLUMNS = ("batch_id", "position", "country", "product", "year", "sale", "reason")
 LINE_KEY = ("batch_id", "position")
 
 
-def parse_lines(lines: DataFrame, keep_body: bool = False) -> DataFrame:
-    """Parse each landed line into typed values and a reject reason.
+def parse_lines(lines: DataFrame, keep_body: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Parse each landed line into typed values and a reject reason, with the
+    columns ``keep`` as they are.
 
     No deduplication: a landing repeat yields a repeated row.  Rejected rows
     carry NULL in all four value columns.  The work is staged so each
     field's variant kind and integer value are computed once per line.
     """
-    extra = ["body"] if keep_body else []
+    extra = [*keep, *(["body"] if keep_body else [])]
     parsed = lines.select(*LINE_KEY, *extra, F.col("body").alias("_sent"), parse_feed_body("body").alias("_p"))
     p = F.col("_p")
     fields = parsed.select(
@@ -54,24 +53,6 @@ def parse_lines(lines: DataFrame, keep_body: bool = False) -> DataFrame:
         "reason", *extra)
 
 
-def typed_from_variants(df: DataFrame, value: str) -> DataFrame:
-    """Typed values and reason for rows holding one JSON value as a variant
-    (for example, elements of a JSON array file), validated exactly as
-    landed lines are."""
-    v = F.col(value)
-    raw = df.withColumn("reason", variant_reason(v)).select(
-        "*",
-        json_name(variant_field(v, "country")).alias("_country"),
-        json_name(variant_field(v, "petroleum_product")).alias("_product"),
-        json_integer(variant_field(v, "year")).alias("_year"),
-        json_integer(variant_field(v, "sale")).alias("_sale"))
-    valid = F.col("reason").isNull()
-    return raw.select(
-        *[c for c in df.columns if c != value],
-        *[F.when(valid, F.col(f"_{c}")).alias(c) for c in ("country", "product", "year", "sale")],
-        "reason")
-
-
 def keep_parsed_rows(df: DataFrame, condition: Column) -> DataFrame:
     """Keep the rows of parsed lines that meet ``condition``.
 

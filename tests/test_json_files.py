@@ -1,11 +1,14 @@
 """Delivered JSON array files: write one per batch, read them back."""
 
-import json
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from petrostar import jobs
+from petrostar.operators.typed import parse_lines
 from petrostar.plans.loads import load_array_files, load_replace
-from petrostar.sources.json_files import scan_array_files, write_batch_files
+from petrostar.sources.json_files import scan_array_files, typed_elements, write_batch_files
 from tests.conftest import GOLDEN, feed_frames
 
 
@@ -23,14 +26,44 @@ def test_round_trip_and_broken_files(spark, tmp_root):
                    (2, 3, "malformed", None)]
 
 
-def test_file_beyond_the_variant_limit_keeps_every_record(spark, tmp_root):
-    # A made-up delivery of 150 MB in 150 elements.
-    body = json.dumps(GOLDEN[0] | {"notes": "x" * 1_000_000})
-    os.makedirs(tmp_root + "/large/batch_id=1")
-    with open(tmp_root + "/large/batch_id=1/delivery.txt", "w") as f:
-        f.write("[" + ",\n".join([body] * 150) + "]")
-    records, broken = scan_array_files(spark, tmp_root + "/large")
-    assert records.where("reason IS NULL").count() == 150 and broken.count() == 0
+def _deliver(root, files):
+    """Write each text as the file of its batch."""
+    for batch_id, text in files.items():
+        os.makedirs(f"{root}/batch_id={batch_id}")
+        with open(f"{root}/batch_id={batch_id}/delivery.json", "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+
+
+# Made-up records as careless exporters write them: repeated keys, numbers as
+# names, brackets, quotes and escapes in strings, and values that are no objects.
+ELEMENTS = [
+    '{"country": "Aland", "country": "Borea", "petroleum_product": "Petrol", "year": 2009, "sale": 5}',
+    '{"country": 1.50, "petroleum_product": 1e3, "year": "2009", "sale": 7}',
+    '{"notes": "a } b ] c , \\" { \\\\", "country": "}{", "petroleum_product": "[,]", "year": 2010, "sale": 1.9}',
+    '{"country": "É日\\u00e9", "petroleum_product": null, "year": 2011, "sale": 3, "more": {"country": ["x", {"y": "}"}]}}',
+    '"a string, with } and \\" in it"', "null", "[]", '[{"sale": 1}, 2]', "12.50", "{}", '"{\\"sale\\": 1}"',
+]
+BROKEN = ['[{"year": "20]', '[{"sale": 1}', '{"sale": 1}', " ", "[1,]", "[1,,2]", "[1] 2", "[1][2]", "[1}", '[{"sale": 1]}', "[tru]",
+          '["open]', "[[1]"]
+
+
+@pytest.mark.parametrize("split_bytes", [23, 64, 1_000_000])
+def test_elements_are_cut_alike_in_splits_of_any_size(spark, tmp_root, split_bytes):
+    arrays = {1: "[" + ",".join(ELEMENTS) + "]", 2: " [\n" + " ,\r\n".join(reversed(ELEMENTS * 3)) + "\n] \n",
+              3: "[]", 4: "[ \n ]", 5: "[{}]"}
+    _deliver(tmp_root, arrays | {100 + i: text for i, text in enumerate(BROKEN)})
+    lines, _ = feed_frames(spark, {1: ELEMENTS, 2: ELEMENTS[::-1] * 3, 5: ["{}"]})
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        records, broken = typed_elements(spark, tmp_root)
+        got, bad = list(map(tuple, records.collect())), sorted(r.batch_id for r in broken.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    want = parse_lines(lines, keep_body=True).withColumn("body", F.when(F.col("reason").isNotNull(), F.trim("body")))
+    assert sorted((r[:-1] + (r[-1] and r[-1].strip(),) for r in got), key=str) == sorted(map(tuple, want.collect()), key=str)
+    assert bad == [100 + i for i in range(len(BROKEN))]
 
 
 def test_loading_files_equals_loading_their_lines(spark, tmp_root):
