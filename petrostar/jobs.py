@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from petrostar.plans import analytics, approx, audit, feed, loads, reports
+from petrostar.plans import analytics, approx, audit, feed, loads, rehearsal, reports
 from petrostar.session import fresh_dir
 from petrostar.sources.feed import read_feed_batches, read_feed_lines
 from petrostar.sources.star import copy_star, create_star_if_absent, read_star
@@ -300,6 +300,13 @@ def star_load_append(spark: SparkSession, data_dir: str, target: str | None = No
     return loads.load_append(spark, _lines(spark, data_dir), _batches(spark, data_dir), target)
 
 
+def star_replace_all_or_nothing(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """What readers of the stored star see after a refused, a stopped and a
+    complete attempt to replace it."""
+    target = _snapshot(spark, data_dir, target)
+    return rehearsal.rehearse_replacement(spark, _lines(spark, data_dir), _batches(spark, data_dir), target)
+
+
 def star_dimension_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     target = _snapshot(spark, data_dir, target)
     return loads.upsert_dimensions(spark, _lines(spark, data_dir), _batches(spark, data_dir), target)

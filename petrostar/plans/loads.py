@@ -13,7 +13,8 @@ Ids are dense and follow arrival order (landing time, then batch id, then
 position).  They are assigned by ``sequential_ids``, which never moves all
 rows into one task.  Every job validates first, writes rejects to a quarantine
 table, then writes dimensions before facts, so an interrupted load never
-leaves a fact without its members.
+leaves a fact without its members.  Loads that replace a star switch readers to
+the new one when it is complete.
 """
 
 from __future__ import annotations
@@ -37,12 +38,14 @@ from petrostar.plans.feed import TYPED_LINES_SQL
 from petrostar.sources.json_files import typed_elements
 from petrostar.sources.star import (
     Star,
+    append_star,
     create_star_if_absent,
+    current_root,
     new_load_id,
     read_star,
+    replace_star,
     table_path,
     write_load,
-    write_star,
 )
 
 QUARANTINE_TABLE = "feed_rejects"
@@ -128,10 +131,9 @@ def load_replace(spark: SparkSession, lines: DataFrame, batches: DataFrame, root
 
 
 def _replace_star(spark: SparkSession, typed: DataFrame, batches: DataFrame, root: str) -> DataFrame:
-    create_star_if_absent(spark, root)
     write_quarantine(typed, root, "overwrite")
     star, _ = build_star(arrival_records(typed, batches))
-    write_star(star, root, mode="overwrite")
+    replace_star(spark, star, root)
     return loaded_facts(read_star(spark, root))
 
 
@@ -170,7 +172,7 @@ def load_append(spark: SparkSession, lines: DataFrame, batches: DataFrame, root:
     typed = typed_once(lines)
     star, loaded = build_star(arrival_records(typed, batches), stored)
     write_quarantine(typed, root, "append")
-    write_star(star, root, mode="append")
+    append_star(spark, star, root)
     return loaded
 
 
@@ -183,8 +185,9 @@ def upsert_dimensions(spark: SparkSession, lines: DataFrame, batches: DataFrame,
     known = {d.name: stored.tables()[d.table] for d in DIMENSIONS}
     tops = max_ids({d.name: known[d.name] for d in DIMENSIONS})
     fresh = number_stacked_members(unseen_stacked(members, known), {k: v + 1 for k, v in tops.items()})
+    folder = current_root(spark, root)
     for dim in DIMENSIONS:
-        fresh[dim.name].write.mode("append").parquet(table_path(root, dim.table))
+        fresh[dim.name].write.mode("append").parquet(table_path(folder, dim.table))
     return dimension_members(read_star(spark, root))
 
 
@@ -215,7 +218,7 @@ def replay_batches(spark: SparkSession, lines: DataFrame, batches: DataFrame, ro
     for batch_id in batch_ids:
         stored = read_star(spark, root)
         star, _ = build_star(records.where(F.col("batch_id") == batch_id), stored)
-        write_star(star, root, mode="append")
+        append_star(spark, star, root)
     return loaded_facts(read_star(spark, root))
 
 

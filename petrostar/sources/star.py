@@ -6,6 +6,12 @@ Parquet table per name, ``<root>/<table>.parquet``.  Schemas are fixed.
 Facts and rejected lines are partitioned by the load that wrote them, whether
 a batch load or a stream's micro-batch, so loads of either kind can share a
 star.  Facts written elsewhere may also lie in the table's folder itself.
+
+Replacing a star writes four new tables into a folder of their own under
+``<root>/versions``.  Only then does one new row in the table ``star_versions``
+name that folder, and from that moment every reader of ``<root>`` sees the new
+star.  A load that stops before leaves readers the earlier star in full, and
+those still reading an earlier star keep its files.
 """
 
 from __future__ import annotations
@@ -14,6 +20,7 @@ import posixpath
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +34,9 @@ STAR_SCHEMAS = {
 }
 
 
+VERSIONS_TABLE = "star_versions"
+_VERSIONS_SCHEMA = "number BIGINT, folder STRING"
+
 # Partition column of the tables that every load adds to.
 LOAD_COLUMN = "load_id"
 
@@ -48,6 +58,43 @@ def table_path(root: str, name: str) -> str:
     return posixpath.join(root, f"{name}.parquet")
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where there is no such folder."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def _last_version(spark: SparkSession, root: str):
+    versions = read_if_present(spark, table_path(root, VERSIONS_TABLE), _VERSIONS_SCHEMA)
+    return versions and versions.orderBy(F.desc("number")).first()
+
+
+def current_root(spark: SparkSession, root: str) -> str:
+    """The folder with the tables that readers of ``root`` see now."""
+    last = _last_version(spark, root)
+    return posixpath.join(root, last.folder) if last else root
+
+
+def new_version() -> str:
+    """A folder, relative to the star's, for tables not yet seen by readers."""
+    return f"versions/{uuid.uuid4().hex}"
+
+
+def show_version(spark: SparkSession, root: str, folder: str) -> None:
+    """Switch readers of ``root`` to the tables in ``folder``, all at once.
+
+    The switch is one row in one file, which appears whole or not at all.
+    Loads that replace a star must not run at the same time.
+    """
+    last = _last_version(spark, root)
+    row = spark.range(1).select(F.lit(last.number + 1 if last else 1).cast("bigint").alias("number"), F.lit(folder).alias("folder"))
+    row.coalesce(1).write.mode("append").parquet(table_path(root, VERSIONS_TABLE))
+
+
 def _columns(name: str) -> list[str]:
     return [part.strip().split(" ")[0] for part in STAR_SCHEMAS[name].split(",")]
 
@@ -76,11 +123,13 @@ def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_star_dimensions(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The three dimension tables under ``root`` by table name."""
+    root = current_root(spark, root)
     return {name: _read(spark, root, name) for name in STAR_TABLES if name != "fact_sale"}
 
 
 def read_star(spark: SparkSession, root: str) -> Star:
     """Read the four tables of the star stored under ``root``."""
+    root = current_root(spark, root)
     return Star(*(_read(spark, root, name) for name in STAR_TABLES))
 
 
@@ -93,6 +142,7 @@ def create_star_if_absent(spark: SparkSession, root: str, tables: tuple[str, ...
 
     Save mode ``ignore`` leaves an existing table and its rows untouched.
     """
+    root = current_root(spark, root)
     for name in tables:
         if name == "fact_sale":
             write_load(empty_table(spark, name), table_path(root, name), new_load_id(), "ignore")
@@ -100,16 +150,34 @@ def create_star_if_absent(spark: SparkSession, root: str, tables: tuple[str, ...
             empty_table(spark, name).write.mode("ignore").parquet(table_path(root, name))
 
 
-def write_star(star: Star, root: str, mode: str = "overwrite") -> None:
-    """Write dimensions first, then facts, so a stop in between leaves only
-    unused members and never a fact without its members."""
+def write_members(star: Star, folder: str, mode: str) -> None:
     for name, df in star.tables().items():
-        if name == "fact_sale":
-            write_load(df.select(*_columns(name)), table_path(root, name), new_load_id(), mode)
-        else:
-            df.select(*_columns(name)).write.mode(mode).parquet(table_path(root, name))
+        if name != "fact_sale":
+            df.select(*_columns(name)).write.mode(mode).parquet(table_path(folder, name))
+
+
+def write_facts(star: Star, folder: str, mode: str) -> None:
+    write_load(star.sales.select(*_columns("fact_sale")), table_path(folder, "fact_sale"), new_load_id(), mode)
+
+
+def append_star(spark: SparkSession, star: Star, root: str) -> None:
+    """Add rows to the star under ``root``: members first, then facts, so a
+    stop in between leaves only unused members."""
+    folder = current_root(spark, root)
+    write_members(star, folder, "append")
+    write_facts(star, folder, "append")
+
+
+def replace_star(spark: SparkSession, star: Star, root: str) -> None:
+    """Replace the star under ``root`` as one unit."""
+    folder = new_version()
+    write_members(star, posixpath.join(root, folder), "errorifexists")
+    write_facts(star, posixpath.join(root, folder), "errorifexists")
+    show_version(spark, root, folder)
 
 
 def copy_star(spark: SparkSession, source_root: str, target_root: str) -> None:
     """Snapshot the star under ``source_root`` into ``target_root``."""
-    write_star(read_star(spark, source_root), target_root, mode="errorifexists")
+    star = read_star(spark, source_root)
+    write_members(star, target_root, "errorifexists")
+    write_facts(star, target_root, "errorifexists")

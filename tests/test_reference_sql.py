@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from petrostar import jobs
-from petrostar.plans import analytics, audit, feed, loads, reports
+from petrostar.plans import analytics, audit, feed, loads, rehearsal, reports
 from petrostar.streaming import feed_stream
 
 CASES = {
@@ -64,6 +64,7 @@ CASES = {
     "feed_star_reconciliation": feed.FEED_STAR_RECONCILIATION_SQL,
     "member_id_drift": loads.MEMBER_ID_DRIFT_SQL,
     "star_load_replace": loads.STAR_LOAD_REPLACE_SQL,
+    "star_replace_all_or_nothing": rehearsal.REPLACEMENT_STAGES_SQL,
     "star_load_append": loads.STAR_LOAD_APPEND_SQL,
     "star_dimension_upsert": loads.STAR_DIMENSION_UPSERT_SQL,
     "star_create_if_absent": loads.STAR_CREATE_IF_ABSENT_SQL,

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from petrostar.plans import loads, reports
-from petrostar.sources.star import read_star
+from petrostar.sources.star import Star, read_star, replace_star
 from tests.conftest import GOLDEN, SECOND_BATCH, feed_frames
 
 
@@ -45,6 +45,26 @@ def test_replace_twice_is_stable(spark, tmp_root):
     assert first == second and len(second) == 12
 
 
+def test_a_stopped_replacement_leaves_the_earlier_star(spark, tmp_root):
+    lines, batches = feed_frames(spark, {1: GOLDEN})
+    before = sorted(loads.load_replace(spark, lines, batches, tmp_root).collect())
+    open_report = reports.product_totals(read_star(spark, tmp_root))
+    totals = sorted(open_report.collect())
+    changed, batches2 = feed_frames(spark, {2: SECOND_BATCH})
+    star, _ = loads.build_star(loads.arrival_records(loads.typed_once(changed), batches2))
+    # The facts fail while they are written, after the members.
+    failing = Star(star.countries, star.products, star.years,
+                   star.sales.withColumn("sale", F.raise_error(F.lit("disk lost")).cast("bigint")))
+    with pytest.raises(Exception, match="disk lost"):
+        replace_star(spark, failing, tmp_root)
+    assert sorted(loads.loaded_facts(read_star(spark, tmp_root)).collect()) == before
+    after = loads.load_replace(spark, changed, batches2, tmp_root)
+    assert sorted(r.country for r in after.collect()) == ["Borea", "Gale", "Gale"]
+    assert sorted(open_report.collect()) == totals
+    more = loads.load_append(spark, lines, batches, tmp_root)
+    assert more.count() == 12 and read_star(spark, tmp_root).sales.count() == 15
+
+
 def test_append_second_batch(spark, tmp_root):
     lines, batches = feed_frames(spark, {1: GOLDEN})
     loads.load_replace(spark, lines, batches, tmp_root)
