@@ -13,12 +13,15 @@ work on a snapshot of the input star, never on the input folder itself.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from petrostar.plans import analytics, approx, audit, feed, loads, rehearsal, reports
+from petrostar.plans import analytics, approx, audit, deliveries, feed, loads, rehearsal, repair, reports
 from petrostar.session import fresh_dir
+from petrostar.sources import catalog
 from petrostar.sources.feed import read_feed_batches, read_feed_lines
-from petrostar.sources.star import copy_star, create_star_if_absent, read_star
+from petrostar.sources.star import copy_star, read_star
 
 
 def _star(spark: SparkSession, data_dir: str):
@@ -312,11 +315,35 @@ def star_dimension_upsert(spark: SparkSession, data_dir: str, target: str | None
     return loads.upsert_dimensions(spark, _lines(spark, data_dir), _batches(spark, data_dir), target)
 
 
-def star_create_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the four star tables where absent in ``data_dir`` (existing
-    tables are left untouched) and count their rows."""
-    create_star_if_absent(spark, data_dir)
-    return loads.star_row_counts(spark, data_dir)
+def _new_database() -> str:
+    return f"petroleum_{uuid.uuid4().hex}"
+
+
+def star_create_if_absent(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Create the four star tables where absent in a database that already
+    holds the stored star, and count their rows."""
+    database = database or _new_database()
+    catalog.publish_star(spark, _star(spark, data_dir), database)
+    catalog.create_tables(spark, database)
+    return catalog.table_row_counts(spark, database)
+
+
+def star_publish_tables(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Publish the stored star in ``database`` (a new one when not given) and
+    read its wide sales view by name."""
+    return catalog.publish_star(spark, _star(spark, data_dir), database or _new_database())
+
+
+def star_repair(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Give every member value one id again and clear keys that point nowhere."""
+    return repair.repair_star(spark, _snapshot(spark, data_dir, target))
+
+
+def star_replace_redelivered_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load all deliveries so that only the last one of each file counts."""
+    target = target or fresh_dir(spark, "star")
+    deliveries.load_in_order(spark, _lines(spark, data_dir), _batches(spark, data_dir), target)
+    return deliveries.delivered_records(spark, target)
 
 
 def batch_replay_in_order(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -408,6 +435,18 @@ def feed_stream_load(spark: SparkSession, data_dir: str, target: str | None = No
     return fs.loaded_rows(spark, f"{target}/star")
 
 
+def star_backfill_and_stream(spark: SparkSession, data_dir: str, target: str | None = None,
+                             cut_over: str = "2025-04-01 00:00:00") -> DataFrame:
+    """Add deliveries that landed before ``cut_over`` to the stored star by a
+    batch load and all others by a stream."""
+    from petrostar.streaming import backfill
+    target = _snapshot(spark, data_dir, target)
+    batches = _batches(spark, data_dir)
+    backfill.backfill(spark, _lines(spark, data_dir), batches, target, cut_over)
+    backfill.stream_current(_line_stream(spark, data_dir), batches, target, f"{target}/_stream", cut_over)
+    return backfill.facts_by_load(spark, target)
+
+
 def country_clusters_by_product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries grouped by how their sales split across products."""
     return analytics.country_clusters_by_product_mix(_star(spark, data_dir))

@@ -78,14 +78,15 @@ def write_quarantine(typed: DataFrame, root: str, mode: str) -> None:
     write_load(rejected, table_path(root, QUARANTINE_TABLE), new_load_id(), mode)
 
 
-def build_star(records: DataFrame, stored: Star | None = None) -> tuple[Star, DataFrame]:
+def build_star(records: DataFrame, stored: Star | None = None, keep: tuple[str, ...] = ()) -> tuple[Star, DataFrame]:
     """Number facts and members of ``records`` (from ``arrival_records``).
 
     Without ``stored`` every distinct value becomes a member.  With it,
     values matching a stored member (lowest id) reuse it and only unseen
     values become new members, numbered after the stored maximum; facts are
     numbered after the stored maximum fact id.  Returns the star of new rows
-    and the new facts with their member values.
+    and the new facts with their member values; facts also have the columns
+    ``keep`` of their records.
     """
     tables = stored.tables() if stored is not None else {}
     tops = max_ids(tables) if stored is not None else {}
@@ -100,7 +101,7 @@ def build_star(records: DataFrame, stored: Star | None = None) -> tuple[Star, Da
         fresh = number_stacked_members(unseen_stacked(members, known), starts)
         lookups = {d.name: stored_lookup(known[d.name], d.value).unionByName(fresh[d.name])
                    for d in DIMENSIONS}
-    loaded = resolve_keys(facts, lookups).select(*LOADED_COLUMNS)
+    loaded = resolve_keys(facts, lookups).select(*LOADED_COLUMNS, *keep)
     if stored is not None:
         # Materialised before anything is appended, so the writes cannot
         # change the lookups these facts were resolved against.
@@ -108,7 +109,7 @@ def build_star(records: DataFrame, stored: Star | None = None) -> tuple[Star, Da
     star = Star(countries=fresh["country"].select("id", "country"),
                 products=fresh["product"].select("id", "product"),
                 years=fresh["year"].select("id", "year"),
-                sales=loaded.select(*FACT_COLUMNS))
+                sales=loaded.select(*FACT_COLUMNS, *keep))
     return star, loaded
 
 

@@ -21,9 +21,11 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from petrostar.operators.joins import broadcast_if_bounded
+
 STAR_TABLES = ("dim_country", "dim_product", "dim_year", "fact_sale")
 
 STAR_SCHEMAS = {
@@ -34,11 +36,19 @@ STAR_SCHEMAS = {
 }
 
 
+# What fact files hold besides: the feed line of facts loaded by delivery.
+FACT_ORIGIN = "batch_id BIGINT, position BIGINT"
+
+DELIVERIES_TABLE = "deliveries"
+DELIVERIES_SCHEMA = "batch_id BIGINT, file_name STRING, landed_at TIMESTAMP_NTZ"
+
 VERSIONS_TABLE = "star_versions"
 _VERSIONS_SCHEMA = "number BIGINT, folder STRING"
 
 # Partition column of the tables that every load adds to.
 LOAD_COLUMN = "load_id"
+# The load of facts that were copied from another star.
+STORED = "stored"
 
 
 def new_load_id() -> str:
@@ -46,9 +56,10 @@ def new_load_id() -> str:
     return f"batch-{uuid.uuid4().hex}"
 
 
-def write_load(df: DataFrame, path: str, load_id: str, mode: str = "append") -> None:
-    """Add ``df`` to the table at ``path`` as load ``load_id``; mode
-    ``overwrite`` removes all other loads, ``replay`` only this one's rows."""
+def write_load(df: DataFrame, path: str, load_id: str | Column, mode: str = "append") -> None:
+    """Add ``df`` to the table at ``path`` as load ``load_id``, or as one load
+    for each value of that column; mode ``overwrite`` removes all other loads,
+    ``replay`` only the rows of the same loads."""
     replay = mode == "replay"
     (df.withColumn(LOAD_COLUMN, F.lit(load_id)).write.mode("overwrite" if replay else mode)
      .option("partitionOverwriteMode", "dynamic" if replay else "static").partitionBy(LOAD_COLUMN).parquet(path))
@@ -129,8 +140,34 @@ def read_star_dimensions(spark: SparkSession, root: str) -> dict[str, DataFrame]
 
 def read_star(spark: SparkSession, root: str) -> Star:
     """Read the four tables of the star stored under ``root``."""
-    root = current_root(spark, root)
-    return Star(*(_read(spark, root, name) for name in STAR_TABLES))
+    folder = current_root(spark, root)
+    members = (_read(spark, folder, name) for name in STAR_TABLES if name != "fact_sale")
+    return Star(*members, read_facts(spark, root).select(*_columns("fact_sale")))
+
+
+def last_deliveries(deliveries: DataFrame) -> DataFrame:
+    """The last delivery of every file, and all without a file name."""
+    newest = Window.partitionBy("file_name").orderBy(F.desc("landed_at"), F.desc("batch_id"))
+    named = deliveries.where("file_name IS NOT NULL")
+    return (named.withColumn("_newest", F.row_number().over(newest)).where("_newest = 1").drop("_newest")
+            .unionByName(deliveries.where("file_name IS NULL")))
+
+
+def read_facts(spark: SparkSession, root: str) -> DataFrame:
+    """The star's facts with ``batch_id`` and ``position`` of the feed line
+    they come from and ``load_id``, each NULL where it isn't known.
+
+    Facts loaded by delivery show only while theirs is listed as loaded and is
+    the last one of its file.
+    """
+    folder = current_root(spark, root)
+    facts = spark.read.schema(f"{STAR_SCHEMAS['fact_sale']}, {FACT_ORIGIN}, {LOAD_COLUMN} STRING").parquet(
+        table_path(folder, "fact_sale"))
+    deliveries = read_if_present(spark, table_path(folder, DELIVERIES_TABLE), DELIVERIES_SCHEMA)
+    if deliveries is None:
+        return facts
+    shown = broadcast_if_bounded(last_deliveries(deliveries).select(F.col("batch_id").alias("_shown")))
+    return facts.join(shown, facts["batch_id"] == shown["_shown"], "left").where("batch_id IS NULL OR _shown IS NOT NULL").drop("_shown")
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
@@ -180,4 +217,4 @@ def copy_star(spark: SparkSession, source_root: str, target_root: str) -> None:
     """Snapshot the star under ``source_root`` into ``target_root``."""
     star = read_star(spark, source_root)
     write_members(star, target_root, "errorifexists")
-    write_facts(star, target_root, "errorifexists")
+    write_load(star.sales, table_path(target_root, "fact_sale"), STORED, "errorifexists")

@@ -10,8 +10,9 @@ import duckdb
 import pytest
 
 from petrostar import jobs
-from petrostar.plans import analytics, audit, feed, loads, rehearsal, reports
-from petrostar.streaming import feed_stream
+from petrostar.plans import analytics, audit, deliveries, feed, loads, rehearsal, repair, reports
+from petrostar.sources import catalog
+from petrostar.streaming import backfill, feed_stream
 
 CASES = {
     "totalsales": reports.PRODUCT_TOTALS_SQL,
@@ -65,6 +66,10 @@ CASES = {
     "member_id_drift": loads.MEMBER_ID_DRIFT_SQL,
     "star_load_replace": loads.STAR_LOAD_REPLACE_SQL,
     "star_replace_all_or_nothing": rehearsal.REPLACEMENT_STAGES_SQL,
+    "star_replace_redelivered_files": deliveries.LAST_DELIVERIES_SQL,
+    "star_backfill_and_stream": backfill.FACTS_BY_LOAD_SQL,
+    "star_repair": repair.REPAIRED_FACTS_SQL,
+    "star_publish_tables": catalog.WIDE_SALES_SQL.format(""),
     "star_load_append": loads.STAR_LOAD_APPEND_SQL,
     "star_dimension_upsert": loads.STAR_DIMENSION_UPSERT_SQL,
     "star_create_if_absent": loads.STAR_CREATE_IF_ABSENT_SQL,
