@@ -1,7 +1,7 @@
 """Nearest neighbours by cosine, through vantage-point trees.
 
-Vectors are dealt into shards of bounded size.  Each shard builds one tree: a
-node keeps a vantage point and splits the other vectors into a near and a far
+Vectors are dealt into shards of bounded size.  Each shard builds its tree once
+and all queries stream past it.  A node of the tree keeps a vantage point and splits the other vectors into a near and a far
 half, with the range of distances in each.  By the triangle inequality a half
 cannot hold anything closer than a query's distance to its range, so halves
 beyond the best found so far are skipped.  ``relaxation`` multiplies that
@@ -14,15 +14,16 @@ rounding; the returned cosines are computed from the vectors as given.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from petrostar.llm.tables import read_table
 
 VECTORS_PER_SHARD = 8_192
-QUERIES_PER_BLOCK = 4_096
 _LEAF = 128
 # Room for rounding in squared distances of unit vectors.
 _MARGIN = 1e-9
@@ -87,22 +88,61 @@ class VantagePointTree:
         return [rows for rows, _ in kept]
 
 
-def _search_shard(k: int, relaxation: float):
-    def run(key: tuple, vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        if vectors.empty or queries.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        raw, asked = (np.stack(d["vector"].to_numpy()).astype(np.float64) for d in (vectors, queries))
-        ids, query_ids = vectors["vec_id"].to_numpy(), queries["query_id"].to_numpy()
-        length, asked_length = (np.sqrt((v * v).sum(axis=1)) for v in (raw, asked))
-        tree = VantagePointTree(raw / length[:, None])
-        out = []
-        # One more than asked for, as a query's own row is no answer.
-        for q, rows in enumerate(tree.search(asked / asked_length[:, None], k + 1, relaxation)):
-            rows = rows[ids[rows] != query_ids[q]]
-            score = (raw[rows] * asked[q]).sum(axis=1) / (length[rows] * asked_length[q])
-            best = np.lexsort((ids[rows], -score))[:k]
-            out.append(pd.DataFrame({"query_id": query_ids[q], "vec_id": ids[rows[best]], "score": score[best]}))
-        return pd.concat(out)
+class _Shard:
+    """The vectors of one shard, one tree for each length of vector."""
+
+    def __init__(self, ids: list[np.ndarray], vectors: list[list[np.ndarray]]):
+        self.parts = {}
+        by_size: dict[int, dict[int, np.ndarray]] = {}
+        for i, vector in zip(np.concatenate(ids).tolist(), (v for part in vectors for v in part)):
+            known = by_size.setdefault(len(vector), {})
+            # Of different vectors under one id, the smallest counts.
+            if i not in known or vector.tolist() < known[i].tolist():
+                known[i] = vector
+        for size, known in by_size.items():
+            raw = np.stack(list(known.values())).astype(np.float64)
+            length = np.sqrt((raw * raw).sum(axis=1))
+            self.parts[size] = np.array(list(known)), raw, length, VantagePointTree(raw / length[:, None])
+
+    def nearest(self, query_ids: np.ndarray, vectors: list[np.ndarray], k: int, relaxation: float) -> Iterator[pa.RecordBatch]:
+        sizes = np.array(list(map(len, vectors)))
+        for size in set(sizes.tolist()) & set(self.parts):
+            ids, raw, length, tree = self.parts[size]
+            some = np.flatnonzero(sizes == size)
+            asked = np.stack([vectors[q] for q in some]).astype(np.float64)
+            asked_length = np.sqrt((asked * asked).sum(axis=1))
+            out = []
+            # One more than asked for, as a query's own vector is no answer.
+            for q, rows in enumerate(tree.search(asked / asked_length[:, None], k + 1, relaxation)):
+                rows = rows[ids[rows] != query_ids[some[q]]]
+                score = (raw[rows] * asked[q]).sum(axis=1) / (length[rows] * asked_length[q])
+                best = np.lexsort((ids[rows], -score))[:k]
+                out.append((np.full(len(best), query_ids[some[q]]), ids[rows[best]], score[best]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], names=["query_id", "vec_id", "score"])
+
+
+def _search_shards(k: int, relaxation: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come by shard, its vectors before the queries."""
+        current, shard, ids, vectors = None, None, [], []
+        for batch in batches:
+            keys, asked = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero((keys[1:] != keys[:-1]) | (asked[1:] != asked[:-1])) + 1
+            edges = [0, *cuts.tolist(), len(batch)]
+            for i, j in zip(edges, edges[1:]):
+                if i == j:
+                    continue
+                if keys[i] != current:
+                    current, shard, ids, vectors = keys[i], None, [], []
+                part = batch.slice(i, j - i)
+                column = part.column(3)
+                values = np.split(column.flatten().to_numpy(), np.cumsum(column.value_lengths().to_numpy())[:-1])
+                if not asked[i]:
+                    ids.append(part.column(2).to_numpy())
+                    vectors.append(values)
+                elif ids:
+                    shard = shard or _Shard(ids, vectors)
+                    yield from shard.nearest(part.column(2).to_numpy(), values, k, relaxation)
 
     return run
 
@@ -122,21 +162,17 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, *, relaxa
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the
     cosine.  Ties go to the smaller ``vec_id``; a row with the query's own id
     is no answer; fewer candidates give fewer rows.  Rows without a direction
-    (see ``usable_vectors``) or id take no part.  All vectors must have one
-    length.  Each task holds one shard of vectors and one block of queries.
+    (see ``usable_vectors``) or id take no part, and vectors of different
+    length are not compared.  Rows with the same id count as one vector, the
+    smallest where they differ.  A task holds the vectors of one shard.
     """
     found = usable_vectors(vectors, id_col, vector_col)
-    asked = usable_vectors(queries, id_col, vector_col)
+    asked = usable_vectors(queries, id_col, vector_col).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     shards = max(1, -(-found.count() // VECTORS_PER_SHARD))
-    blocks = max(1, -(-asked.count() // QUERIES_PER_BLOCK))
-
-    def dealt(df: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
-        return df.select("*", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).alias(own),
-                         F.explode(F.expr(f"sequence(0L, {copies - 1}L)")).alias(other))
-
-    left = dealt(found, "shard", shards, "block", blocks).groupBy("shard", "block")
-    right = dealt(asked, "block", blocks, "shard", shards).withColumnRenamed("vec_id", "query_id").groupBy("shard", "block")
-    best = left.cogroup(right).applyInPandas(_search_shard(k, relaxation), FOUND_SCHEMA)
+    own = found.select(F.pmod(F.xxhash64("vec_id"), F.lit(shards)).alias("shard"), F.lit(False).alias("asked"), "vec_id", "vector")
+    every = asked.select(F.explode(F.expr(f"sequence(0L, {shards - 1}L)")).alias("shard"), F.lit(True).alias("asked"), "vec_id", "vector")
+    best = (own.unionByName(every).repartition(shards, "shard").sortWithinPartitions("shard", "asked")
+            .mapInArrow(_search_shards(k, relaxation), FOUND_SCHEMA))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -37,7 +37,6 @@ def test_relaxed_search_looks_at_less_and_exact_search_misses_nothing():
 
 def test_whole_table_equals_a_scan(spark, data_root, monkeypatch):
     monkeypatch.setattr(nearest, "VECTORS_PER_SHARD", 300)
-    monkeypatch.setattr(nearest, "QUERIES_PER_BLOCK", 7)
     folder = os.path.join(data_root, "sf0.01")
     rows = [tuple(r)[:2] for r in read_table(spark, folder, "embeddings").collect()]
     got = sorted(map(tuple, embedding_neighbours(spark, folder).collect()))
@@ -53,3 +52,12 @@ def test_odd_vectors(spark):
     assert got == scan(rows, [1, 10, 25], 3)
     assert nearest_neighbours(df, df.limit(0), 3).count() == 0
     assert nearest_neighbours(df.where("vec_id = 1"), df.where("vec_id = 1"), 3).count() == 0
+
+
+def test_repeated_rows_and_unequal_lengths(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "VECTORS_PER_SHARD", 10)
+    rows = [(i, [float(i), 1.0]) for i in range(1, 40)] + [(100 + i, [float(i), 1.0, 2.0]) for i in range(4)]
+    want = scan(rows[:39], [5, 7], 4) + scan(rows[39:], [101], 4)
+    # Some rows are stored several times, those of two queries among them.
+    df = spark.createDataFrame(rows + rows[4:5] * 7 + rows[5:9] * 2 + rows[40:41], VECTORS)
+    assert sorted(map(tuple, nearest_neighbours(df, df.where("vec_id IN (5, 7, 101)"), 4).collect())) == sorted(want)
