@@ -42,9 +42,8 @@ MANTISSA_BITS = 10
 BAND = 4
 # Chance that registers of unrelated sets agree, for this many mantissa bits.
 CHANCE = 0.169919487159739 / (1 << MANTISSA_BITS)
-# Estimates of pairs at the limit spread with a deviation of 0.038; this floor
-# lies 4.5 deviations below it.
-ESTIMATE_FLOOR = 0.58
+# How many deviations below the limit an estimate may lie.
+_DEVIATIONS = 5
 
 MEMBERS_PER_BLOCK = 1_024
 WINDOWS_PER_BLOCK = 500_000
@@ -120,6 +119,15 @@ def spanning_links(ids: list[int], linked: Callable[[np.ndarray, np.ndarray], np
     return out
 
 
+def estimate_floor(size: np.ndarray) -> np.ndarray:
+    """The least estimate for pairs at the limit whose larger set has ``size``
+    windows.  Small sets fill few registers, so their estimates spread wider
+    and the floor is lower; the exact comparison decides on what passes."""
+    limit = PERCENT / 100
+    filled = REGISTERS * -np.expm1(-size / REGISTERS)
+    return limit - _DEVIATIONS * np.sqrt(limit * (1 - limit) / filled)
+
+
 def _links_by_estimate(rows: list[tuple]) -> list[tuple[int, int]]:
     ids, sizes, registers = zip(*rows)
     sizes, registers = np.array(sizes), np.frombuffer(b"".join(registers), np.uint16).reshape(len(ids), REGISTERS)
@@ -133,7 +141,8 @@ def _links_by_estimate(rows: list[tuple]) -> list[tuple[int, int]]:
             other = others[open_]
             agree = (registers[other] == registers[i]).mean(axis=1)
             close = 100 * np.minimum(sizes[i], sizes[other]) >= PERCENT * np.maximum(sizes[i], sizes[other])
-            hit[open_[close & ((agree - CHANCE) / (1 - CHANCE) >= ESTIMATE_FLOOR)]] = True
+            floor = estimate_floor(np.maximum(sizes[i], sizes[other]))
+            hit[open_[close & ((agree - CHANCE) / (1 - CHANCE) >= floor)]] = True
         return hit
 
     return spanning_links(ids, linked)

@@ -67,6 +67,16 @@ def test_large_groups_with_texts_just_over_and_under_the_limit(spark, monkeypatc
     assert set(map(tuple, got)) == expected(rows)
 
 
+def test_small_pairs_exactly_at_the_limit(spark):
+    rows = []
+    for pair in range(6_000):
+        # Three of every four windows are shared.
+        words = [f"p{pair}n{i}" for i in range(4 * (1 + pair % 12) + 4)]
+        rows += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join(words[:3 * (1 + pair % 12) + 4]))]
+    got = near_duplicates(spark.createDataFrame(rows, DOCS).repartition(8))
+    assert got.where("component_id <> doc_id - doc_id % 2").count() == 0
+
+
 def test_odd_documents(spark):
     rows = [(5, None), (6, ""), (7, " \n"), (8, "one"), (9, "ONE"), (10, "one two"), (11, "é"), (12, "É"), (13, "a b c d e f g"),
             (14, "a b c d e f"), (15, "a b c d e f g h")]
