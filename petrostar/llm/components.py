@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from petrostar.llm.tables import write_and_reread
+from petrostar.operators.joins import broadcast_if_bounded
 from petrostar.session import fresh_dir
 
 
+# Nodes with more links than this don't go through the shuffle by node.
+LINKS_PER_NODE = 1_000
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it is connected with.
 
@@ -32,19 +37,24 @@ def connected_components(links: DataFrame) -> DataFrame:
             return _with_roots(stars)
         seen, number = state, number + 1
         both = stars.unionByName(stars.select(F.col("root").alias("node"), F.col("node").alias("root")))
-        wide = _relink(both, both.groupBy("node").agg(F.min("root").alias("least")), "root > node")
-        smallest = wide.groupBy("node").agg(F.min("root").alias("least"))
-        stars = write_and_reread(_relink(wide, smallest, "true"), f"{folder}/{number}")
+        wide = _relink(both, "root > node")
+        stars = write_and_reread(_relink(wide, "true"), f"{folder}/{number}")
 
 
-def _relink(edges: DataFrame, smallest: DataFrame, which: str) -> DataFrame:
+def _relink(edges: DataFrame, which: str) -> DataFrame:
     """Link the neighbours of each node that satisfy ``which``, and the node
-    itself, to the smallest of them all."""
-    least = F.least("least", "node")
-    moved = (edges.where(which).join(smallest, "node")
-             .select(F.col("root").alias("node"), least.alias("root")))
-    own = smallest.select("node", least.alias("root"))
-    return moved.unionByName(own).where("node <> root").select(
+    itself, to the smallest of them all.
+
+    A node may hold a large share of all links.  There are few such nodes, so
+    their smallest neighbours are sent to the links instead.
+    """
+    smallest = edges.groupBy("node").agg(F.least(F.min("root"), "node").alias("least"), F.count(F.lit(1)).alias("n"))
+    large = broadcast_if_bounded(smallest.where(f"n > {LINKS_PER_NODE}").select("node", F.col("least").alias("known")))
+    marked = edges.where(which).join(large, "node", "left")
+    ends = F.col("root").alias("node")
+    moved = marked.where("known IS NOT NULL").select(ends, F.col("known").alias("root")).unionByName(
+        marked.where("known IS NULL").join(smallest, "node").select(ends, F.col("least").alias("root")))
+    return moved.unionByName(smallest.select("node", F.col("least").alias("root"))).where("node <> root").select(
         F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")).distinct()
 
 

@@ -2,6 +2,7 @@
 
 import random
 
+from petrostar.llm import components
 from petrostar.llm.components import connected_components
 
 
@@ -20,7 +21,8 @@ def simple_components(links):
     return {x: find(x) for x in list(root)}
 
 
-def test_random_graphs_paths_and_stars(spark):
+def test_random_graphs_paths_and_stars(spark, monkeypatch):
+    monkeypatch.setattr(components, "LINKS_PER_NODE", 20)
     r = random.Random(4)
     links = [(r.randrange(400), r.randrange(400)) for _ in range(170)]
     links += [(1000 + i, 1001 + i) for i in range(60)] + [(5000 - i, 2000) for i in range(100)]
