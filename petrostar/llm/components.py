@@ -37,7 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             return _with_roots(stars)
         seen, number = state, number + 1
         both = stars.unionByName(stars.select(F.col("root").alias("node"), F.col("node").alias("root")))
-        wide = _relink(both, "root > node")
+        wide = write_and_reread(_relink(both, "root > node"), f"{folder}/{number}-wide")
         stars = write_and_reread(_relink(wide, "true"), f"{folder}/{number}")
 
 

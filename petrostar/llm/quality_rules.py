@@ -183,9 +183,14 @@ def judge_quality(docs: DataFrame, rules: DecisionList) -> DataFrame:
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
 
 
-def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that pass, with their own columns."""
-    return judge_quality(docs, learn_rules(docs, labels)).where("kept").select("row.*")
+def keep_good_documents(docs: DataFrame, labels: DataFrame, examples: DataFrame | None = None) -> DataFrame:
+    """The documents that pass, with their own columns.
+
+    The rules are learned from the labelled ones of ``examples``, which are
+    ``docs`` where not given.  An earlier filter leaves few bad documents to
+    learn from, so ``examples`` should be the documents before it.
+    """
+    return judge_quality(docs, learn_rules(docs if examples is None else examples, labels)).where("kept").select("row.*")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
