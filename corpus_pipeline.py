@@ -24,17 +24,23 @@ def classify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def apply_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that pass the quality rules learned from the labels."""
-    return keep_good_documents(docs, read_table(spark, sf_dir, "labels"))
+    """Keep documents that pass the quality rules learned from all labelled
+    documents, also those that the classifier dropped.
+
+    A null or empty text fails, as it has too few words; repeated rows fare alike.
+    """
+    return keep_good_documents(docs, read_table(spark, sf_dir, "labels"), read_table(spark, sf_dir, "documents"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies, the one with the
+    smallest id; repeated rows count as copies."""
     return drop_near_duplicates(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents' tokens into sequences of at most 2048."""
+    """Lay the documents' tokens into sequences of at most 2048; a null or
+    empty text is a document of its end token alone."""
     return pack_documents(docs, vocabulary_path("word_bpe_49k.json"))
 
 
