@@ -17,7 +17,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from petrostar.plans import analytics, approx, audit, deliveries, feed, loads, rehearsal, repair, reports
+from petrostar.plans import analytics, approx, audit, deliveries, feed, history, loads, profile, rehearsal, repair, reports, totals
 from petrostar.session import fresh_dir
 from petrostar.sources import catalog
 from petrostar.sources.feed import read_feed_batches, read_feed_lines
@@ -249,6 +249,16 @@ def country_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.country_name_variants(_lines(spark, data_dir))
 
 
+def feed_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys and value types that each provider sends, and since when."""
+    return profile.feed_key_profile(_lines(spark, data_dir), _batches(spark, data_dir))
+
+
+def report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product totals of the feed as they read at the end of each month."""
+    return history.product_totals_by_month(_lines(spark, data_dir), _batches(spark, data_dir))
+
+
 def feed_rejects_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write every rejected line with its reason and text to a quarantine
     table under ``target`` and return the table."""
@@ -346,6 +356,13 @@ def star_replace_redelivered_files(spark: SparkSession, data_dir: str, target: s
     return deliveries.delivered_records(spark, target)
 
 
+def star_totals_kept_current(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The kept country and product totals before, while and after the feed is
+    added to the stored star and superseded deliveries are withdrawn."""
+    target = _snapshot(spark, data_dir, target)
+    return totals.totals_through_loads(spark, _lines(spark, data_dir), _batches(spark, data_dir), target)
+
+
 def batch_replay_in_order(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     target = target or fresh_dir(spark, "star")
     return loads.replay_batches(spark, _lines(spark, data_dir), _batches(spark, data_dir), target)
@@ -435,6 +452,15 @@ def feed_stream_load(spark: SparkSession, data_dir: str, target: str | None = No
     return fs.loaded_rows(spark, f"{target}/star")
 
 
+def stream_load_complete_deliveries(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load streamed deliveries once all their announced lines have landed."""
+    from petrostar.streaming import whole_deliveries as wd
+    target = target or fresh_dir(spark, "stream-whole")
+    wd.stream_whole_deliveries(_line_stream(spark, data_dir), wd.landing_manifest(spark, data_dir, "feed_batches.parquet"),
+                               f"{target}/star", f"{target}/_checkpoint")
+    return deliveries.delivered_records(spark, f"{target}/star")
+
+
 def star_backfill_and_stream(spark: SparkSession, data_dir: str, target: str | None = None,
                              cut_over: str = "2025-04-01 00:00:00") -> DataFrame:
     """Add deliveries that landed before ``cut_over`` to the stored star by a

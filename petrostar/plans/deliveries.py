@@ -43,7 +43,7 @@ def load_deliveries(spark: SparkSession, lines: DataFrame, batches: DataFrame, r
     folder = current_root(spark, root)
     table = table_path(folder, DELIVERIES_TABLE)
     held = read_if_present(spark, table, DELIVERIES_SCHEMA)
-    held = spark.createDataFrame([], DELIVERIES_SCHEMA) if held is None else held
+    held = spark.createDataFrame([], DELIVERIES_SCHEMA) if held is None else held.select("batch_id", "file_name", "landed_at")
     typed = typed_once(lines)
     arrived = (typed.select("batch_id").distinct()
                .join(batches.select("batch_id", "file_name", "landed_at"), "batch_id", "full"))

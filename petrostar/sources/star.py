@@ -41,6 +41,7 @@ FACT_ORIGIN = "batch_id BIGINT, position BIGINT"
 
 DELIVERIES_TABLE = "deliveries"
 DELIVERIES_SCHEMA = "batch_id BIGINT, file_name STRING, landed_at TIMESTAMP_NTZ"
+WITHDRAWN_TABLE = "withdrawn_deliveries"
 
 VERSIONS_TABLE = "star_versions"
 _VERSIONS_SCHEMA = "number BIGINT, folder STRING"
@@ -56,13 +57,14 @@ def new_load_id() -> str:
     return f"batch-{uuid.uuid4().hex}"
 
 
-def write_load(df: DataFrame, path: str, load_id: str | Column, mode: str = "append") -> None:
+def write_load(df: DataFrame, path: str, load_id: str | Column, mode: str = "append", by: tuple[str, ...] = ()) -> None:
     """Add ``df`` to the table at ``path`` as load ``load_id``, or as one load
     for each value of that column; mode ``overwrite`` removes all other loads,
-    ``replay`` only the rows of the same loads."""
+    ``replay`` only the rows of the same loads.  With ``by`` the table is
+    partitioned by these columns too."""
     replay = mode == "replay"
     (df.withColumn(LOAD_COLUMN, F.lit(load_id)).write.mode("overwrite" if replay else mode)
-     .option("partitionOverwriteMode", "dynamic" if replay else "static").partitionBy(LOAD_COLUMN).parquet(path))
+     .option("partitionOverwriteMode", "dynamic" if replay else "static").partitionBy(*by, LOAD_COLUMN).parquet(path))
 
 
 def table_path(root: str, name: str) -> str:
@@ -153,21 +155,44 @@ def last_deliveries(deliveries: DataFrame) -> DataFrame:
             .unionByName(deliveries.where("file_name IS NULL")))
 
 
+def read_stored_facts(spark: SparkSession, root: str) -> DataFrame:
+    """All stored facts with their origin and ``load_id``, those of deliveries
+    that don't count included."""
+    return spark.read.schema(f"{STAR_SCHEMAS['fact_sale']}, {FACT_ORIGIN}, {LOAD_COLUMN} STRING").parquet(
+        table_path(current_root(spark, root), "fact_sale"))
+
+
+def only_shown(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
+    """``rows`` without those whose ``batch_id`` is a delivery that doesn't
+    count: not listed as loaded, not the last one of its file, or withdrawn."""
+    folder = current_root(spark, root)
+    deliveries = read_if_present(spark, table_path(folder, DELIVERIES_TABLE), DELIVERIES_SCHEMA)
+    if deliveries is None:
+        return rows
+    counted = last_deliveries(deliveries).select(F.col("batch_id").alias("_shown"))
+    withdrawn = read_if_present(spark, table_path(folder, WITHDRAWN_TABLE), "batch_id BIGINT")
+    if withdrawn is not None:
+        counted = counted.join(withdrawn, counted["_shown"] == withdrawn["batch_id"], "left_anti")
+    shown = broadcast_if_bounded(counted)
+    return rows.join(shown, rows["batch_id"] == shown["_shown"], "left").where("batch_id IS NULL OR _shown IS NOT NULL").drop("_shown")
+
+
 def read_facts(spark: SparkSession, root: str) -> DataFrame:
     """The star's facts with ``batch_id`` and ``position`` of the feed line
     they come from and ``load_id``, each NULL where it isn't known.
 
-    Facts loaded by delivery show only while theirs is listed as loaded and is
-    the last one of its file.
+    Facts loaded by delivery show only while theirs is listed as loaded, is
+    the last one of its file and isn't withdrawn.
     """
-    folder = current_root(spark, root)
-    facts = spark.read.schema(f"{STAR_SCHEMAS['fact_sale']}, {FACT_ORIGIN}, {LOAD_COLUMN} STRING").parquet(
-        table_path(folder, "fact_sale"))
-    deliveries = read_if_present(spark, table_path(folder, DELIVERIES_TABLE), DELIVERIES_SCHEMA)
-    if deliveries is None:
-        return facts
-    shown = broadcast_if_bounded(last_deliveries(deliveries).select(F.col("batch_id").alias("_shown")))
-    return facts.join(shown, facts["batch_id"] == shown["_shown"], "left").where("batch_id IS NULL OR _shown IS NOT NULL").drop("_shown")
+    return only_shown(spark, root, read_stored_facts(spark, root))
+
+
+def withdraw_deliveries(spark: SparkSession, deliveries: DataFrame, root: str) -> None:
+    """Take the facts of ``deliveries`` out of the star, all at once.
+
+    An earlier delivery of the same file doesn't come back.
+    """
+    deliveries.select("batch_id").coalesce(1).write.mode("append").parquet(table_path(current_root(spark, root), WITHDRAWN_TABLE))
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
