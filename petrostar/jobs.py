@@ -17,7 +17,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from petrostar.plans import analytics, approx, audit, deliveries, feed, history, loads, profile, rehearsal, repair, reports, totals
+from petrostar.plans import analytics, approx, audit, deliveries, feed, history, loads, profile, rehearsal, repair, reports, spellings, totals
 from petrostar.session import fresh_dir
 from petrostar.sources import catalog
 from petrostar.sources.feed import read_feed_batches, read_feed_lines
@@ -349,6 +349,13 @@ def star_repair(spark: SparkSession, data_dir: str, target: str | None = None) -
     return repair.repair_star(spark, _snapshot(spark, data_dir, target))
 
 
+def star_merge_spellings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Add the feed to the stored star, then give each country and product one
+    member, however it is spelled."""
+    target = _snapshot(spark, data_dir, target)
+    return spellings.load_and_merge(spark, _lines(spark, data_dir), _batches(spark, data_dir), target)
+
+
 def star_replace_redelivered_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load all deliveries so that only the last one of each file counts."""
     target = target or fresh_dir(spark, "star")

@@ -24,6 +24,7 @@ from petrostar.sources.star import (
     last_deliveries,
     read_facts,
     read_if_present,
+    read_known_star,
     read_star,
     table_path,
     write_load,
@@ -54,7 +55,7 @@ def load_deliveries(spark: SparkSession, lines: DataFrame, batches: DataFrame, r
     rejects = typed.where("reason IS NOT NULL").select(*LINE_KEY, "reason", "body")
     write_load(rejects, table_path(root, QUARANTINE_TABLE), load_id, "replay")
     records = arrival_records(typed, batches).join(loaded, "batch_id", "left_semi")
-    star, _ = build_star(records, read_star(spark, root), keep=LINE_KEY)
+    star, _ = build_star(records, read_known_star(spark, root), keep=LINE_KEY)
     write_members(star, folder, "append")
     write_load(star.sales, table_path(folder, "fact_sale"), load_id, "replay")
     fresh.coalesce(1).write.mode("append").parquet(table)

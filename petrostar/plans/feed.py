@@ -8,13 +8,10 @@ need them (rejects, candidate duplicates, redelivered files).
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
+from petrostar.functions.names import canonical_name
 from petrostar.operators.arrival import with_landing
 from petrostar.operators.dimensions import stacked_first_seen
 from petrostar.operators.joins import broadcast_if_bounded
@@ -171,11 +168,6 @@ def country_name_variants(lines: DataFrame) -> DataFrame:
     Records are counted per exact name first; the Python normalisation then
     runs once per distinct name, in Arrow batches.
     """
-    def canonical(names: pd.Series) -> pd.Series:
-        # NFC form, outer white space removed, lower case.
-        return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower())
-
-    canonical_name = F.pandas_udf(canonical, StringType())
     per_name = (_valid(lines).where(F.col("country").isNotNull())
                 .groupBy("country").agg(F.count(F.lit(1)).alias("n_records")))
     named = per_name.select(canonical_name("country").alias("canonical"),

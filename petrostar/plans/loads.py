@@ -42,6 +42,7 @@ from petrostar.sources.star import (
     create_star_if_absent,
     current_root,
     new_load_id,
+    read_known_star,
     read_star,
     replace_star,
     table_path,
@@ -169,7 +170,7 @@ def load_append(spark: SparkSession, lines: DataFrame, batches: DataFrame, root:
     the batch twice, as a second delivery would.
     """
     create_star_if_absent(spark, root)
-    stored = read_star(spark, root)
+    stored = read_known_star(spark, root)
     typed = typed_once(lines)
     star, loaded = build_star(arrival_records(typed, batches), stored)
     write_quarantine(typed, root, "append")
@@ -181,7 +182,7 @@ def upsert_dimensions(spark: SparkSession, lines: DataFrame, batches: DataFrame,
     """Add unseen feed values to the stored dimensions; return every member
     after the insert as ``(dimension, id, member)``."""
     create_star_if_absent(spark, root)
-    stored = read_star(spark, root)
+    stored = read_known_star(spark, root)
     members = stacked_first_seen(arrival_records(typed_once(lines), batches))
     known = {d.name: stored.tables()[d.table] for d in DIMENSIONS}
     tops = max_ids({d.name: known[d.name] for d in DIMENSIONS})

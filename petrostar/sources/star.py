@@ -43,6 +43,9 @@ DELIVERIES_TABLE = "deliveries"
 DELIVERIES_SCHEMA = "batch_id BIGINT, file_name STRING, landed_at TIMESTAMP_NTZ"
 WITHDRAWN_TABLE = "withdrawn_deliveries"
 
+SPELLINGS_TABLE = "spellings"
+SPELLINGS_SCHEMA = "dimension STRING, spelling STRING, id BIGINT"
+
 VERSIONS_TABLE = "star_versions"
 _VERSIONS_SCHEMA = "number BIGINT, folder STRING"
 
@@ -147,6 +150,22 @@ def read_star(spark: SparkSession, root: str) -> Star:
     return Star(*members, read_facts(spark, root).select(*_columns("fact_sale")))
 
 
+def read_spellings(spark: SparkSession, root: str) -> DataFrame:
+    """Spellings of countries and products with their member's id."""
+    table = read_if_present(spark, table_path(current_root(spark, root), SPELLINGS_TABLE), SPELLINGS_SCHEMA)
+    return spark.createDataFrame([], SPELLINGS_SCHEMA) if table is None else table
+
+
+def read_known_star(spark: SparkSession, root: str) -> Star:
+    """The star as loads look members up: with one row for each spelling too."""
+    star, spellings = read_star(spark, root), read_spellings(spark, root)
+
+    def known(members: DataFrame, name: str) -> DataFrame:
+        return members.unionByName(spellings.where(F.col("dimension") == name).select("id", F.col("spelling").alias(name)))
+
+    return Star(known(star.countries, "country"), known(star.products, "product"), star.years, star.sales)
+
+
 def last_deliveries(deliveries: DataFrame) -> DataFrame:
     """The last delivery of every file, and all without a file name."""
     newest = Window.partitionBy("file_name").orderBy(F.desc("landed_at"), F.desc("batch_id"))
@@ -230,9 +249,12 @@ def append_star(spark: SparkSession, star: Star, root: str) -> None:
     write_facts(star, folder, "append")
 
 
-def replace_star(spark: SparkSession, star: Star, root: str) -> None:
-    """Replace the star under ``root`` as one unit."""
+def replace_star(spark: SparkSession, star: Star, root: str, others: dict[str, DataFrame] | None = None) -> None:
+    """Replace the star under ``root`` as one unit, with the tables ``others``
+    beside it."""
     folder = new_version()
+    for name, df in (others or {}).items():
+        df.write.parquet(table_path(posixpath.join(root, folder), name))
     write_members(star, posixpath.join(root, folder), "errorifexists")
     write_facts(star, posixpath.join(root, folder), "errorifexists")
     show_version(spark, root, folder)

@@ -10,9 +10,9 @@ import duckdb
 import pytest
 
 from petrostar import jobs
-from petrostar.plans import analytics, audit, deliveries, feed, loads, rehearsal, repair, reports
+from petrostar.plans import analytics, audit, deliveries, feed, history, loads, profile, rehearsal, repair, reports, spellings, totals
 from petrostar.sources import catalog
-from petrostar.streaming import backfill, feed_stream
+from petrostar.streaming import backfill, feed_stream, whole_deliveries
 
 CASES = {
     "totalsales": reports.PRODUCT_TOTALS_SQL,
@@ -73,6 +73,11 @@ CASES = {
     "star_load_append": loads.STAR_LOAD_APPEND_SQL,
     "star_dimension_upsert": loads.STAR_DIMENSION_UPSERT_SQL,
     "star_create_if_absent": loads.STAR_CREATE_IF_ABSENT_SQL,
+    "star_merge_spellings": spellings.MERGED_MEMBERS_SQL,
+    "star_totals_kept_current": totals.TOTALS_THROUGH_LOADS_SQL,
+    "feed_key_profile": profile.FEED_KEY_PROFILE_SQL,
+    "report_history": history.PRODUCT_TOTALS_BY_MONTH_SQL,
+    "stream_load_complete_deliveries": whole_deliveries.WHOLE_DELIVERIES_SQL,
     "stream_dedup_landing_repeats": feed_stream.DEDUPLICATED_LINES_SQL,
     "feed_stream_quarantine": feed_stream.QUARANTINED_REJECTS_SQL,
     "stream_product_running_totals": feed_stream.PRODUCT_RUNNING_TOTALS_SQL,
