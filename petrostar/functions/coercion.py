@@ -20,12 +20,7 @@ FEED_FIELDS = (
     ("sale", "sale"),
 )
 
-CORRUPT_COLUMN = "_corrupt_record"
-
-FEED_VALUE_SCHEMA = (
-    "country VARIANT, petroleum_product VARIANT, year VARIANT, sale VARIANT, "
-    f"{CORRUPT_COLUMN} STRING"
-)
+FEED_VALUE_SCHEMA = "country VARIANT, petroleum_product VARIANT, year VARIANT, sale VARIANT"
 
 # A whole-number string: optional white space, optional sign, decimal digits,
 # optional white space.  Underscores, decimal points and exponents are refused.
@@ -35,21 +30,21 @@ INTEGER_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
 def parse_feed_body(body: Column | str) -> Column:
     """Parse a feed line into a struct of the four variant fields.
 
-    The struct is NULL unless the line holds exactly one JSON value; its
-    corrupt-record field holds the text when that value is not an object.
-    Spark's parser stops after the first value of a text, so the values are
-    counted first, as elements of an array.
+    The struct is NULL unless the line holds exactly one JSON value and that
+    is an object.  Spark's parser stops after the first value of a text, so the
+    line is read as an array, which has to hold one element.  The filter
+    refers to the parsed array without parsing the line again.
     """
     text = F.col(body) if isinstance(body, str) else body
-    values = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    return F.from_json(F.when(values == 1, text), FEED_VALUE_SCHEMA,
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN,
-                        "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"ARRAY<STRUCT<{FEED_VALUE_SCHEMA}>>",
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    single = F.filter(F.array(values), lambda v: F.size(v) == 1)
+    return F.get(F.get(single, F.lit(0)), F.lit(0))
 
 
 def is_json_object(parsed: Column) -> Column:
     """True when the parsed line was a well-formed JSON object."""
-    return parsed.isNotNull() & parsed.getField(CORRUPT_COLUMN).isNull()
+    return parsed.isNotNull()
 
 
 def _kind(value: Column) -> Column:

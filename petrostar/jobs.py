@@ -439,16 +439,18 @@ def stream_country_extremes(spark: SparkSession, data_dir: str, target: str | No
 def stream_landed_hourly_volume(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     from petrostar.streaming import feed_stream as fs
     target = target or fresh_dir(spark, "stream-hourly")
-    fs.keep_current_totals(fs.landed_hourly_volume(_line_stream(spark, data_dir), _batches(spark, data_dir)),
-                           f"{target}/hourly", f"{target}/_checkpoint")
+    fs.keep_current_totals(fs.delivery_running_counts(_line_stream(spark, data_dir)), f"{target}/hourly",
+                           f"{target}/_checkpoint",
+                           lambda counts: fs.landed_hourly_volume(counts, _batches(spark, data_dir)))
     return spark.read.parquet(f"{target}/hourly")
 
 
 def stream_reject_alerts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     from petrostar.streaming import feed_stream as fs
     target = target or fresh_dir(spark, "stream-alerts")
-    fs.keep_current_totals(fs.reject_alerts(_line_stream(spark, data_dir), _batches(spark, data_dir)),
-                           f"{target}/alerts", f"{target}/_checkpoint", fs.only_alerting)
+    fs.keep_current_totals(fs.delivery_running_counts(_line_stream(spark, data_dir)), f"{target}/alerts",
+                           f"{target}/_checkpoint",
+                           lambda counts: fs.reject_alerts(counts, _batches(spark, data_dir)))
     return spark.read.parquet(f"{target}/alerts")
 
 
