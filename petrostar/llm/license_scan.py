@@ -84,9 +84,7 @@ def identity(words: list[str]) -> tuple | None:
 class LicenseScanner:
     def __init__(self, templates: list[tuple[str, str]], coverage: float = COVERAGE):
         self.templates = [(name, _WORD.findall(text.lower())) for name, text in templates]
-        self._holders = {w: sum(1 << i for i, (_, t) in enumerate(self.templates) if w in t)
-                         for _, words in self.templates for w in words}
-        self._row = {w: i for i, w in enumerate(self._holders)}
+        self._row = {w: i for i, w in enumerate(dict.fromkeys(w for _, words in self.templates for w in words))}
         # How often each word is in each template.
         self._uses = np.array([[t.count(w) for _, t in self.templates] for w in self._row])
         self._needs = np.array([len(t) * (coverage if len(t) >= SHORT_WORDS else 1) for _, t in self.templates])
@@ -99,13 +97,13 @@ class LicenseScanner:
         possible = np.flatnonzero(self._uses[present].sum(axis=0) >= self._needs).tolist()
         if not possible:
             return []
-        held = np.fromiter(map(self._holders.get, words, [0] * len(words)), np.int64, len(words))
-        some = np.flatnonzero(held)
+        rows = np.fromiter((self._row.get(w, -1) for w in words), np.int64, len(words))
+        some = np.flatnonzero(rows >= 0)
         found = []
         for i in possible:
             name, template = self.templates[i]
             found += [(-m[0] * len(template), (name, *m))
-                      for m in self._find(words, some[held[some] >> i & 1 == 1], template, self._needs[i])]
+                      for m in self._find(words, some[self._uses[rows[some], i] > 0], template, self._needs[i])]
         kept: list[tuple[str, float, int, int]] = []
         for _, match in sorted(found):
             if all(match[2] > k[3] or match[3] < k[2] for k in kept):

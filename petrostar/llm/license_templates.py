@@ -3,12 +3,14 @@
 A reservation of all rights is no listed licence, so its identifier is a
 ``LicenseRef``.
 Each entry is a notice as authors put it into files; a licence may have
-several.  Only words count, not case, punctuation or line breaks.
+several.  Only words count, not case, punctuation or line breaks.  Short forms
+follow from the identifiers.
 """
 
-TEMPLATES = [
+_NOTICES = [
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("Apache-2.0", "Apache License v2.0"),
     ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
      except in compliance with the License. You may obtain a copy of the License at
      http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software
@@ -71,3 +73,11 @@ TEMPLATES = [
     ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
     ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
 ]
+
+_COMMONS = [(f"CC-{terms}-{version}", f"CC {terms} {version}")
+            for terms in ("BY", "BY-NC", "BY-ND", "BY-SA", "BY-NC-SA", "BY-NC-ND") for version in ("3.0", "4.0")]
+
+_TAGS = [(name, f"SPDX-License-Identifier: {name}") for name in dict.fromkeys(name for name, _ in _NOTICES + _COMMONS)
+         if not name.startswith("LicenseRef")]
+
+TEMPLATES = _NOTICES + _COMMONS + _TAGS

@@ -56,6 +56,19 @@ def test_related_licences_are_told_apart():
         assert found(f"Licensed under CC {terms} 4.0.") == {f"CC-{terms}-4.0"}
 
 
+def test_short_forms():
+    for text, name in (("# SPDX-License-Identifier: MIT", "MIT"), ("Apache License v2.0", "Apache-2.0"),
+                       ("photo: CC BY 3.0", "CC-BY-3.0"), ("SPDX-License-Identifier: LGPL-2.1-or-later", "LGPL-2.1"),
+                       ("SPDX-License-Identifier: GPL-2.0-only", "GPL-2.0"), ("CC BY-NC 3.0", "CC-BY-NC-3.0")):
+        assert [m[0] for m in SCANNER.scan(f"Some text. {text}\nMore text.")] == [name], text
+
+
+def test_any_number_of_templates():
+    scanner = LicenseScanner([(f"L{i}", f"Shared under the terms of licence number{i}.") for i in range(200)])
+    found = scanner.scan("Shared under the terms of licence number3. And: shared under the terms of licence number199.")
+    assert sorted(m[0] for m in found) == ["L199", "L3"]
+
+
 def test_odd_rows(spark):
     mit = "Released under the MIT License."
     docs = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (None, mit, "x"), (3, mit, None), (3, mit, None)],
