@@ -11,6 +11,9 @@ BROKEN = ['{"year": 2010, "sale": 1}', '{"cut', "[]"]  # made up for the test
 
 FOUND = {
     "feed_stream_quarantine": (("position", "reason"), [(12, "missing_country"), (13, "malformed"), (14, "malformed")]),
+    "stream_country_extremes": (("side", "rank", "country", "total_sale"), [
+        ("bottom", 1, "Fenn", 0), ("bottom", 2, "Dorn", 11), ("bottom", 3, "Aland", 100),
+        ("top", 1, "Gale", 505), ("top", 2, "Cyra", 440), ("top", 3, "Borea", 260)]),
     "feed_stream_load": (("product", "sale"), sorted((r["petroleum_product"], r["sale"]) for r in GOLDEN + SECOND_BATCH)),
 }
 
