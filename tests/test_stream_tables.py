@@ -15,6 +15,7 @@ FOUND = {
         ("bottom", 1, "Fenn", 0), ("bottom", 2, "Dorn", 11), ("bottom", 3, "Aland", 100),
         ("top", 1, "Gale", 505), ("top", 2, "Cyra", 440), ("top", 3, "Borea", 260)]),
     "stream_dedup_landing_repeats": (("batch_id", "position"), [(1, n) for n in range(15)] + [(2, n) for n in range(3)]),
+    "stream_landed_hourly_volume": (("lines", "valid", "total_sale"), [(3, 3, 514), (15, 12, 902)]),
     "feed_stream_load": (("product", "sale"), sorted((r["petroleum_product"], r["sale"]) for r in GOLDEN + SECOND_BATCH)),
 }
 
