@@ -16,6 +16,8 @@ FOUND = {
         ("top", 1, "Gale", 505), ("top", 2, "Cyra", 440), ("top", 3, "Borea", 260)]),
     "stream_dedup_landing_repeats": (("batch_id", "position"), [(1, n) for n in range(15)] + [(2, n) for n in range(3)]),
     "stream_landed_hourly_volume": (("lines", "valid", "total_sale"), [(3, 3, 514), (15, 12, 902)]),
+    "stream_product_running_totals": (("product", "total_sale", "n_records"), [
+        ("Bitumen", 500, 1), ("Diesel", 206, 6), ("Kerosene", 100, 2), ("LPG", 0, 1), ("Petrol", 610, 5)]),
     "feed_stream_load": (("product", "sale"), sorted((r["petroleum_product"], r["sale"]) for r in GOLDEN + SECOND_BATCH)),
 }
 
