@@ -18,6 +18,7 @@ FOUND = {
     "stream_landed_hourly_volume": (("lines", "valid", "total_sale"), [(3, 3, 514), (15, 12, 902)]),
     "stream_product_running_totals": (("product", "total_sale", "n_records"), [
         ("Bitumen", 500, 1), ("Diesel", 206, 6), ("Kerosene", 100, 2), ("LPG", 0, 1), ("Petrol", 610, 5)]),
+    "stream_reject_alerts": (("source", "rejected", "lines"), [("provider_01", 3, 18)]),
     "feed_stream_load": (("product", "sale"), sorted((r["petroleum_product"], r["sale"]) for r in GOLDEN + SECOND_BATCH)),
 }
 
