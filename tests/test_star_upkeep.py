@@ -5,7 +5,7 @@ from datetime import datetime
 from petrostar.plans import audit, deliveries, loads
 from petrostar.plans.repair import repair_star
 from petrostar.sources.catalog import create_tables, publish_star, table_row_counts
-from petrostar.sources.star import Star, copy_star, read_star, replace_star
+from petrostar.sources.star import DELIVERIES_SCHEMA, DELIVERIES_TABLE, Star, copy_star, read_star, replace_star, table_path
 from petrostar.streaming import backfill
 from petrostar.streaming.feed_stream import landing_lines
 from tests.conftest import BATCHES_SCHEMA, GOLDEN, SECOND_BATCH, feed_frames
@@ -96,3 +96,19 @@ def test_batch_and_stream_share_a_star_in_either_order(spark, tmp_root):
         assert star.countries.select("country").distinct().count() == star.countries.count()
     assert results[0] == results[1]
     assert [sum(r[0] == kind for r in results[0]) for kind in ("stored", "batch", "stream")] == [2, 3, 7]
+
+
+def test_a_load_by_delivery_writes_one_partition_and_can_be_run_again(spark, tmp_root):
+    lines, batches = feed_frames(spark, {n: [*GOLDEN[n:n + 2], "no object"] for n in range(8)})  # made up for the test
+    deliveries.load_deliveries(spark, lines, batches, tmp_root)
+    for table in ("fact_sale", "feed_rejects"):
+        loads_of_table = spark.read.parquet(f"{tmp_root}/{table}.parquet").select("load_id").distinct()
+        assert loads_of_table.count() == 1
+    before = _records(deliveries.delivered_records(spark, tmp_root))
+    # The list of deliveries is written last, so without it the load has stopped midway.
+    listed = table_path(tmp_root, DELIVERIES_TABLE)
+    spark.createDataFrame([], DELIVERIES_SCHEMA).write.mode("overwrite").parquet(listed)
+    assert deliveries.delivered_records(spark, tmp_root).count() == 0
+    deliveries.load_deliveries(spark, lines, batches, tmp_root)
+    assert _records(deliveries.delivered_records(spark, tmp_root)) == before and len(before) == 16
+    assert spark.read.parquet(f"{tmp_root}/feed_rejects.parquet").count() == 8
