@@ -89,3 +89,11 @@ def test_profile_tells_types_and_escaped_keys(spark):
     assert found == {(p, "a", "number"): 1, (p, "a", "string"): 3, (p, "ab", "null"): 1, (p, "", "boolean"): 1,
                      (p, "n", "object"): 1, (p, "l", "array"): 1, (p, 'q"\\', "string"): 1, (p, "e", "number"): 1,
                      (p, "s", "string"): 1, (p, "t", "string"): 1, (None, "a", "boolean"): 1}
+
+
+def test_totals_of_many_deliveries_are_one_partition(spark, tmp_root):
+    lines, batches = feed_frames(spark, {n: GOLDEN[n:n + 1] for n in range(6)})
+    deliveries.load_deliveries(spark, lines, batches, tmp_root)
+    totals.refresh_totals(spark, tmp_root)
+    kept = spark.read.parquet(table_path(tmp_root, totals.TOTALS_TABLE))
+    assert kept.select("load_id").distinct().count() == 1 and kept.select("batch_id").distinct().count() == 6
