@@ -31,12 +31,16 @@ from petrostar.sources.star import (
 from petrostar.streaming.feed_stream import add_records, micro_batch_id, run_until_caught_up
 
 WAITING_TABLE = "waiting_lines"
-_WAITING_SCHEMA = "batch_id BIGINT, position BIGINT, country STRING, product STRING, year BIGINT, sale BIGINT"
+_WAITING_SCHEMA = "batch_id BIGINT, position BIGINT, country STRING, product STRING, year BIGINT, sale BIGINT, delivery_group INT"
 LANDED_TABLE = "landed_positions"
-_LANDED_SCHEMA = "batch_id BIGINT, block BIGINT, landed BINARY"
+_LANDED_SCHEMA = "batch_id BIGINT, block BIGINT, landed BINARY, delivery_group INT"
 ANNOUNCED_TABLE = "announced_deliveries"
 _ANNOUNCED_SCHEMA = "batch_id BIGINT, declared_records BIGINT"
 
+# Both tables are partitioned by groups of deliveries: a micro-batch reads only
+# the groups of its own deliveries, and writes few files however many they are.
+_GROUPS = 64
+
 # Spark's bitmaps hold 2 ** 15 bits.
 _BLOCK_BITS = 15
 _BLOCK = 1 << _BLOCK_BITS
@@ -48,6 +52,10 @@ def landing_manifest(spark: SparkSession, folder: str, file_glob: str | None = N
     return (reader.option("pathGlobFilter", file_glob) if file_glob else reader).parquet(folder)
 
 
+def _group() -> Column:
+    return F.pmod("batch_id", F.lit(_GROUPS)).cast("int")
+
+
 def _byte(bitmap: Column, index: Column) -> Column:
     """The byte at ``index``, 0 beyond the bitmap's end."""
     return F.coalesce(F.conv(F.hex(F.substring(bitmap, index + 1, F.lit(1))), 16, 10).try_cast("bigint"), F.lit(0))
@@ -94,15 +102,19 @@ def load_whole_deliveries(root: str):
         events = events.persist()
         try:
             touched = broadcast_if_bounded(events.select("batch_id").distinct())
+            groups = [r[0] for r in events.select(_group()).distinct().collect()]
+
+            def in_groups(name: str, schema: str) -> DataFrame:
+                return _read(spark, root, name, schema).where(F.col("delivery_group").isin(groups)).drop("delivery_group")
 
-            def known(name: str, schema: str) -> DataFrame:
-                return _read(spark, root, name, schema).join(touched, "batch_id", "left_semi")
+            def known(rows: DataFrame) -> DataFrame:
+                return rows.join(touched, "batch_id", "left_semi")
 
             def merged(bitmaps: DataFrame) -> DataFrame:
                 return bitmaps.groupBy("batch_id", "block").agg(F.bitmap_or_agg("landed").alias("landed"))
 
             others = F.col(LOAD_COLUMN).isNull() | (F.col(LOAD_COLUMN) != load_id)
-            seen = merged(known(LANDED_TABLE, _LANDED_SCHEMA).where(others))
+            seen = merged(known(in_groups(LANDED_TABLE, _LANDED_SCHEMA)).where(others))
             lines = events.where("position IS NOT NULL").drop("declared_records").distinct()
             fresh = (lines.withColumn("block", F.shiftright("position", _BLOCK_BITS)).join(seen, ["batch_id", "block"], "left")
                      .where(F.col("landed").isNull() | ~has_bit(F.col("landed"), F.col("position")))
@@ -110,22 +122,22 @@ def load_whole_deliveries(root: str):
             valid = fresh.where("reason IS NULL").drop("reason", "body")
             write_load(fresh.where("reason IS NOT NULL").select(*LINE_KEY, "reason", "body"),
                        table_path(root, QUARANTINE_TABLE), load_id, "replay")
-            write_load(valid, table_path(root, WAITING_TABLE), load_id, "replay", by=("batch_id",))
-            write_load(landed_bitmaps(fresh), table_path(root, LANDED_TABLE), load_id, "replay", by=("batch_id",))
+            for rows, name in ((valid, WAITING_TABLE), (landed_bitmaps(fresh), LANDED_TABLE)):
+                write_load(rows.withColumn("delivery_group", _group()), table_path(root, name), load_id, "replay", by=("delivery_group",))
             write_load(events.where("position IS NULL").select("batch_id", "declared_records"),
                        table_path(root, ANNOUNCED_TABLE), load_id, "replay")
 
             listed = broadcast_if_bounded(_read(spark, current_root(spark, root), DELIVERIES_TABLE, DELIVERIES_SCHEMA)
                                           .where(others).select("batch_id").join(touched, "batch_id", "left_semi"))
-            announced = (known(ANNOUNCED_TABLE, _ANNOUNCED_SCHEMA).join(listed, "batch_id", "left_anti")
+            announced = (known(_read(spark, root, ANNOUNCED_TABLE, _ANNOUNCED_SCHEMA)).join(listed, "batch_id", "left_anti")
                          .groupBy("batch_id").agg(F.max("declared_records").alias("declared_records")))
             bound = F.col("declared_records") - F.shiftleft("block", _BLOCK_BITS)
-            landed = (merged(known(LANDED_TABLE, _LANDED_SCHEMA).where("block >= 0")).join(announced, "batch_id")
+            landed = (merged(known(in_groups(LANDED_TABLE, _LANDED_SCHEMA)).where("block >= 0")).join(announced, "batch_id")
                       .groupBy("batch_id").agg(F.sum(bits_below(F.col("landed"), bound)).alias("n_landed")))
             complete = broadcast_if_bounded(
                 announced.join(landed, "batch_id", "left").where("declared_records <= COALESCE(n_landed, 0)")
                 .select("batch_id").checkpoint(eager=True))
-            waiting = _read(spark, root, WAITING_TABLE, _WAITING_SCHEMA).drop(LOAD_COLUMN)
+            waiting = in_groups(WAITING_TABLE, _WAITING_SCHEMA).drop(LOAD_COLUMN)
             add_records(spark, waiting.join(complete, "batch_id", "left_semi")
                         .unionByName(valid.join(listed, "batch_id", "left_semi")), root, load_id, keep=LINE_KEY)
             # Without a file name, deliveries of one file don't replace each other.

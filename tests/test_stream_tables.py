@@ -19,6 +19,7 @@ FOUND = {
     "stream_product_running_totals": (("product", "total_sale", "n_records"), [
         ("Bitumen", 500, 1), ("Diesel", 206, 6), ("Kerosene", 100, 2), ("LPG", 0, 1), ("Petrol", 610, 5)]),
     "stream_reject_alerts": (("source", "rejected", "lines"), [("provider_01", 3, 18)]),
+    "stream_load_complete_deliveries": (("batch_id", "position"), [(1, n) for n in range(12)] + [(2, n) for n in range(3)]),
     "feed_stream_load": (("product", "sale"), sorted((r["petroleum_product"], r["sale"]) for r in GOLDEN + SECOND_BATCH)),
 }
 
