@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from petrostar import jobs
 from petrostar.operators.typed import parse_lines
 from petrostar.plans.loads import load_array_files, load_replace
+from petrostar.sources.json_elements import _fragments, _split_states
 from petrostar.sources.json_files import scan_array_files, typed_elements, write_batch_files
 from tests.conftest import GOLDEN, feed_frames
 
@@ -66,6 +67,28 @@ def test_elements_are_cut_alike_in_splits_of_any_size(spark, tmp_root, split_byt
     assert bad == [100 + i for i in range(len(BROKEN))]
 
 
+def test_only_files_in_several_splits_are_counted_first(spark, tmp_root):
+    _deliver(tmp_root, {1: "[" + ",".join(ELEMENTS) + "]", 2: "[{}]"})
+    assert _split_states(_fragments(spark, tmp_root)).count() == 0
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        divided = _split_states(_fragments(spark, tmp_root)).select("file_path").distinct().collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert ["batch_id=1" in r.file_path for r in divided] == [True]
+
+
+def test_written_files_hold_each_line_once_in_order(spark, tmp_root):
+    # Made-up deliveries: lines landed twice and out of order, one delivery
+    # without lines and one that isn't listed.
+    lines, batches = feed_frames(spark, {1: ["1", "2", "3"], 2: [], 3: ["4"]}, unlisted=(3,))
+    write_batch_files(lines.orderBy(F.desc("position")).union(lines), batches, tmp_root + "/files")
+    texts = spark.read.text(tmp_root + "/files", wholetext=True).collect()
+    assert sorted((r.batch_id, r.value) for r in texts) == [(1, "[1\n,2\n,3]\n"), (2, "[]\n"), (3, "[4]\n")]
+
+
 def test_loading_files_equals_loading_their_lines(spark, tmp_root):
     # Made-up deliveries; the second file is cut short.
     feed = {1: GOLDEN[:3] + ['"x"'], 2: [GOLDEN[3], '{"year": "20'], 3: GOLDEN[4:]}
