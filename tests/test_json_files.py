@@ -80,6 +80,13 @@ def test_only_files_in_several_splits_are_counted_first(spark, tmp_root):
     assert ["batch_id=1" in r.file_path for r in divided] == [True]
 
 
+def test_small_files_are_not_opened_for_counting(spark, tmp_root):
+    _deliver(tmp_root, {n: "[{}]" for n in range(5)})
+    fragments = _fragments(spark, tmp_root)
+    assert fragments.count() == 10
+    assert fragments.where("is_divided").rdd.getNumPartitions() == 0
+
+
 def test_written_files_hold_each_line_once_in_order(spark, tmp_root):
     # Made-up deliveries: lines landed twice and out of order, one delivery
     # without lines and one that isn't listed.
