@@ -93,6 +93,18 @@ def test_replay_equals_replace(spark, tmp_root):
     assert min(last_ids) > len(replace) - 4
 
 
+def test_replay_never_reads_stored_facts_between_appends(spark, tmp_root, monkeypatch):
+    # Made-up deliveries; the last two bring no new members.
+    lines, batches = feed_frames(spark, {1: GOLDEN, 2: SECOND_BATCH, 3: GOLDEN[:2], 4: SECOND_BATCH[:1]})
+    reads = []
+    monkeypatch.setattr(loads, "read_star", lambda *args: reads.append(args) or read_star(*args))
+    replayed = sorted(loads.replay_batches(spark, lines, batches, tmp_root + "/a").collect())
+    assert len(reads) == 2
+    assert replayed == sorted(loads.load_replace(spark, lines, batches, tmp_root + "/b").collect())
+    facts = spark.read.parquet(tmp_root + "/a/fact_sale.parquet")
+    assert sorted(r["count"] for r in facts.groupBy("load_id").count().collect()) == [1, 2, 3, 12]
+
+
 def test_strict_load_writes_nothing(spark, tmp_root):
     lines, batches = feed_frames(spark, {1: GOLDEN + ['{"year": 2010, "sale": 1}']})
     with pytest.raises(loads.FeedRejectedError):
