Read the keys of each feed line once in feed_key_profile

Symptom: feed_key_profile used 1021 JVM CPU seconds for each GB of feed, nearly all of them in the stage that parses the lines.
Evidence: Unpacking the keys with inline made Spark add a filter for empty arrays and push it below the parse, so the whole JSON expression stood in the plan three times, twice in the filter and once in the projection.
Fix: Unpack the keys with inline_outer, which adds no such filter, and drop the rows without a key afterwards.
Effect: at 1 GB of input CPU 891 -> 652 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 70 -> 46 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 4892 -> 3015 s, shuffle 3.04 -> 3.05 GB, spill 2.92 -> 2.87 GB, read 4.60 -> 4.60 GB, longest task 90 -> 52 s, peak JVM execution memory of a task 1376 -> 1376 MB; with hot keys, at 1 GB of input CPU 940 -> 515 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 72 -> 35 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -49,8 +49,10 @@ def feed_key_profile(lines: DataFrame, batches: DataFrame) -> DataFrame:
     """
     objects = lines.select(*LINE_KEY, F.when(is_json_object(parse_feed_body("body")), F.col("body")).alias("body"))
     held = distinct_lines(objects.select(*LINE_KEY, keys_and_types(F.col("body")).alias("_held")))
-    per_delivery = (held.select("batch_id", F.inline("_held")).groupBy("batch_id", "key", "value_type")
-                    .agg(F.count(F.lit(1)).alias("n")))
+    # A plain ``inline`` filters empty arrays out below the parse, so every line
+    # would be parsed again for the filter.
+    per_delivery = (held.select("batch_id", F.inline_outer("_held")).where("key IS NOT NULL")
+                    .groupBy("batch_id", "key", "value_type").agg(F.count(F.lit(1)).alias("n")))
     manifest = broadcast_if_bounded(batches.select("batch_id", "source", "landed_at"))
     return (per_delivery.join(manifest, "batch_id", "left").groupBy("source", "key", "value_type")
             .agg(F.sum("n").alias("n_lines"), F.min("landed_at").alias("first_landed_at")))

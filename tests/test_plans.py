@@ -31,6 +31,11 @@ def test_feed_parsing_stays_in_the_jvm(spark, data_root):
     assert exchange_inputs and all("body" not in line for line in exchange_inputs)
 
 
+def test_key_profile_reads_the_keys_of_each_line_once(spark, data_root):
+    plan = _plan(jobs.feed_key_profile(spark, os.path.join(data_root, "sf0.01")))
+    assert plan.count("from_json(MapType") == 1
+
+
 def test_load_looks_up_members_by_broadcast(spark, data_root):
     """Facts are never shuffled on their (skewed) member values."""
     from petrostar.plans import loads
