Read only other loads' waiting lines in stream_load_complete_deliveries

Symptom: stream_load_complete_deliveries read 1.02 million rows for a feed of 0.26 million lines, and scanned its cached micro-batch again and again.
Evidence: A micro-batch wrote its lines to the table of waiting lines and then read them back twice, once to sample the order of the facts and once to number them. Every comparison with the micro-batch's deliveries listed these anew from all of its lines.
Fix: The lines of the micro-batch itself come from the stored result that is at hand, and only those of other loads from the table, whose partitions by load leave the rest unread. The list of deliveries is stored once.
Effect: at 1 GB of input CPU 940 -> 937 s, shuffle 2.97 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 10.73 -> 3.30 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4284 -> 4539 s, shuffle 18.56 -> 18.61 GB, spill 0.94 -> 1.40 GB, read 64.41 -> 19.72 GB, longest task 37 -> 38 s, peak JVM execution memory of a task 1996 -> 1082 MB; with hot keys, at 1 GB of input CPU 946 -> 868 s, shuffle 2.96 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 10.73 -> 3.30 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -101,8 +101,9 @@ def load_whole_deliveries(root: str):
             write_load(spark.createDataFrame([], DELIVERIES_SCHEMA), deliveries, load_id, "ignore")
         events = events.persist()
         try:
-            touched = broadcast_if_bounded(events.select("batch_id").distinct())
-            groups = [r[0] for r in events.select(_group()).distinct().collect()]
+            # Stored, as every table is compared with these deliveries.
+            touched = broadcast_if_bounded(events.select("batch_id").distinct().checkpoint(eager=True))
+            groups = [r[0] for r in touched.select(_group()).distinct().collect()]
 
             def in_groups(name: str, schema: str) -> DataFrame:
                 return _read(spark, root, name, schema).where(F.col("delivery_group").isin(groups)).drop("delivery_group")
@@ -128,7 +129,7 @@ def load_whole_deliveries(root: str):
                        table_path(root, ANNOUNCED_TABLE), load_id, "replay")
 
             listed = broadcast_if_bounded(_read(spark, current_root(spark, root), DELIVERIES_TABLE, DELIVERIES_SCHEMA)
-                                          .where(others).select("batch_id").join(touched, "batch_id", "left_semi"))
+                                          .where(others).select("batch_id").join(touched, "batch_id", "left_semi").checkpoint(eager=True))
             announced = (known(_read(spark, root, ANNOUNCED_TABLE, _ANNOUNCED_SCHEMA)).join(listed, "batch_id", "left_anti")
                          .groupBy("batch_id").agg(F.max("declared_records").alias("declared_records")))
             bound = F.col("declared_records") - F.shiftleft("block", _BLOCK_BITS)
@@ -137,9 +138,11 @@ def load_whole_deliveries(root: str):
             complete = broadcast_if_bounded(
                 announced.join(landed, "batch_id", "left").where("declared_records <= COALESCE(n_landed, 0)")
                 .select("batch_id").checkpoint(eager=True))
-            waiting = in_groups(WAITING_TABLE, _WAITING_SCHEMA).drop(LOAD_COLUMN)
+            # This micro-batch's own lines are at hand, so only those of others are read from the table.
+            waiting = in_groups(WAITING_TABLE, _WAITING_SCHEMA).where(others).drop(LOAD_COLUMN)
+            shown = broadcast_if_bounded(complete.unionByName(listed))
             add_records(spark, waiting.join(complete, "batch_id", "left_semi")
-                        .unionByName(valid.join(listed, "batch_id", "left_semi")), root, load_id, keep=LINE_KEY)
+                        .unionByName(valid.join(shown, "batch_id", "left_semi")), root, load_id, keep=LINE_KEY)
             # Without a file name, deliveries of one file don't replace each other.
             write_load(complete.selectExpr("batch_id", "CAST(NULL AS STRING) AS file_name",
                                            "CAST(NULL AS TIMESTAMP_NTZ) AS landed_at"), deliveries, load_id, "replay")

@@ -63,3 +63,19 @@ def test_a_repeated_micro_batch_changes_nothing(spark, tmp_root):
     for epoch, events in ((0, first), (0, first), (1, second), (1, second)):
         load(events, epoch)
         assert delivered_records(spark, tmp_root).count() == (0, 7)[epoch]
+
+
+def test_a_micro_batch_reads_only_waiting_lines_of_others(spark, tmp_root, monkeypatch):
+    lines, batches = feed_frames(spark, {1: GOLDEN[:4], 2: SECOND_BATCH})
+    typed = wd.parse_lines(lines, keep_body=True)
+    announced = batches.select("batch_id", "declared_records")
+    added = []
+
+    def count(spark, records, *_, **__):
+        added.append((records.count(), records.where(F.input_file_name().contains(wd.WAITING_TABLE)).count()))
+
+    monkeypatch.setattr(wd, "add_records", count)
+    load = wd.load_whole_deliveries(tmp_root)
+    load(typed.where("batch_id = 1 AND position < 3").unionByName(announced, allowMissingColumns=True), 0)
+    load(typed.where("position >= 3 OR batch_id = 2").unionByName(announced.limit(0), allowMissingColumns=True), 1)
+    assert added == [(0, 0), (7, 3)]
